@@ -1,0 +1,3 @@
+"""Independent DuckDB statements of what selected jobs return, used to test them."""
+
+ORACLE_SQL: dict[str, str] = {}

@@ -37,10 +37,15 @@ SKU_ORDER_COLUMNS = [
 ]
 
 
-def sku_orders_view(ledger: DataFrame) -> DataFrame:
-    """Order and refund lines of the ledger in report form (one row per ledger row)."""
+def sku_orders_view(ledger: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """Order and refund lines of the ledger in report form (one row per ledger row).
+
+    ``keep`` names extra ledger columns to carry along (for example the seller
+    account joined from the group table).
+    """
     lines = ledger.filter(F.col("event_type").isin("Order", "Refund"))
     return lines.select(
+        *keep,
         F.col("posted_dt").alias("order_datetime"), "sku", "source_order_id",
         F.col("event_type").alias("type"), "quantity",
         F.col("product_charges").alias("product_sales"),
