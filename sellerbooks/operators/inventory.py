@@ -87,7 +87,8 @@ def active_listings(supply: DataFrame, zone: str = "UTC") -> DataFrame:
     """
     rows = applied_rows(supply, zone)
     last = F.max_by(F.struct("asin", "source_name"), F.struct("pulled_at", "pull_id", "page_no", "pos"))
-    out = rows.groupBy("sku").agg(last.alias("v"), F.max(_has_stock()).alias("listed"))
+    in_stock = (F.col("quantity_instock") > 0) | (F.col("quantity_total") > 0)
+    out = rows.groupBy("sku").agg(last.alias("v"), F.max(in_stock).alias("listed"))
     return out.filter("listed").select(
         "sku", F.col("v.asin").alias("sku_source_id"), F.col("v.source_name").alias("source_name"),
         F.lit(True).alias("active"))
