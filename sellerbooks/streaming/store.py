@@ -1,0 +1,124 @@
+"""Append-only, batch-versioned table storage for streaming jobs.
+
+A stream keeps its state in tables, not in Spark's state store.  Every
+micro-batch writes the rows it changes into its own folder
+``<table>/batch_id=<n>/attempt=<uuid>`` and, after all of its tables are
+written, appends one record ``(batch_id, attempt)`` to the stream's commit log.
+Readers see only committed attempts, so
+
+* a batch becomes visible in all of its tables at once;
+* a batch that crashed half-way leaves folders nobody reads, and its replay
+  writes a fresh attempt (nothing is ever deleted or overwritten);
+* a replay of a committed batch is recognised from the log and skipped.
+
+A keyed table's current state is, per key, the row of the newest committed
+batch that wrote the key; a row with ``_deleted`` set removes the key.  The
+store lives in a shared folder (normally under ``spark.checkpoint.dir``), so
+a restarted driver or a lost executor finds it unchanged.
+"""
+
+from __future__ import annotations
+
+import uuid
+from functools import reduce
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("attempt", T.StringType()),
+])
+
+DELETED = "_deleted"
+
+
+class BatchStore:
+    """The tables and commit log of one streaming job under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    # ------------------------------------------------------------ commit log
+    def _commits_path(self) -> str:
+        return f"{self.root}/_commits"
+
+    def commits(self) -> DataFrame:
+        """One committed attempt per batch (the smallest, should a batch have committed twice)."""
+        try:
+            log = self.spark.read.schema(COMMIT_SCHEMA).json(self._commits_path())
+        except AnalysisException:
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return log.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+
+    def is_committed(self, batch_id: int) -> bool:
+        return self.commits().filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def new_attempt(self) -> str:
+        return uuid.uuid4().hex
+
+    def commit(self, batch_id: int, attempt: str) -> None:
+        rec = self.spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA)
+        rec.coalesce(1).write.mode("append").json(self._commits_path())
+
+    # ------------------------------------------------------------ tables
+    def path(self, table: str) -> str:
+        return f"{self.root}/{table}"
+
+    def write(self, table: str, df: DataFrame, batch_id: int, attempt: str,
+              partition_by: list[str] | None = None) -> None:
+        """Write one batch's rows of ``table`` into the batch's own attempt folder."""
+        target = f"{self.path(table)}/batch_id={batch_id}/attempt={attempt}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(target)
+
+    def versions(self, table: str, schema: T.StructType) -> DataFrame:
+        """All committed rows of ``table`` with their ``batch_id``."""
+        full = T.StructType(list(schema.fields) + [
+            T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
+        try:
+            data = (self.spark.read.schema(full).option("basePath", self.path(table))
+                    .parquet(self.path(table)))
+        except AnalysisException:
+            return self.spark.createDataFrame([], full)
+        return data.join(F.broadcast(self.commits()), ["batch_id", "attempt"], "left_semi")
+
+    def current(self, table: str, schema: T.StructType, key: list[str]) -> DataFrame:
+        """Per key, the row of the newest committed batch; deleted keys are dropped."""
+        rows = self.versions(table, schema)
+        payload = [f.name for f in schema.fields if f.name not in key]
+        latest = F.max_by(F.struct(*payload), F.col("batch_id")).alias("r")
+        out = rows.groupBy(*key).agg(latest).select(*key, "r.*")
+        if DELETED in payload:
+            out = out.filter(~F.coalesce(F.col(DELETED), F.lit(False))).drop(DELETED)
+        return out
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, key: list[str], how: str) -> DataFrame:
+    """Join on ``key`` treating nulls as equal; the right side's key columns are dropped."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in key],
+                     *[c for c in right.columns if c not in key])
+    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in key])
+    out = left.join(r, cond, how)
+    if how in ("left_semi", "left_anti"):
+        return out
+    return out.drop(*[f"_r_{k}" for k in key])
+
+
+def with_tombstones(rows: DataFrame, touched: DataFrame, key: list[str], schema: T.StructType) -> DataFrame:
+    """Rows for the touched keys, plus a deletion marker for every touched key without a row."""
+    gone = null_safe_join(touched.select(*key).distinct(), rows.select(*key), key, "left_anti")
+    marks = gone.select(*[F.col(f.name) if f.name in key else F.lit(None).cast(f.dataType).alias(f.name)
+                          for f in schema.fields if f.name != DELETED], F.lit(True).alias(DELETED))
+    live = rows.select(*[f.name for f in schema.fields if f.name != DELETED], F.lit(False).alias(DELETED))
+    return live.unionByName(marks)
+
+
+def keyed_schema(df_schema: T.StructType) -> T.StructType:
+    """A table schema with the deletion marker column added."""
+    return T.StructType(list(df_schema.fields) + [T.StructField(DELETED, T.BooleanType())])
