@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(13, 2)
-ZERO = F.lit(0).cast(MONEY)
 
 # The eleven money buckets of a ledger line, in ledger column order.
 BUCKETS = [

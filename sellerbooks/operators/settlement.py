@@ -36,7 +36,11 @@ from sellerbooks.functions.money import BUCKETS, MONEY
 from sellerbooks.functions.timecols import local_time
 
 LINE_MONEY = T.DecimalType(23, 2)
-LINE_ZERO = F.lit(0).cast(LINE_MONEY)
+
+
+def line_zero() -> Column:
+    """0.00 as a ledger-line amount."""
+    return F.lit(0).cast(LINE_MONEY)
 
 ORDER_LIST = "ShipmentEventList"
 REFUND_LIST = "RefundEventList"
@@ -188,7 +192,7 @@ def _bucket_sum(components: Column, pick) -> Column:
     """Sum of ``amount`` over the components that ``pick`` selects; nulls count 0."""
     chosen = F.filter(components, pick)
     return F.aggregate(
-        chosen, LINE_ZERO,
+        chosen, line_zero(),
         lambda acc, c: (acc + F.coalesce(c["amount"], F.lit(0).cast(MONEY))).cast(LINE_MONEY))
 
 
@@ -230,7 +234,7 @@ def item_buckets(item: Column, list_kind: Column) -> dict[str, Column]:
                    "shipping_charges_tax", "giftwrap_charges", "giftwrap_charges_tax"):
         out[bucket] = _bucket_sum(charges, charge_is(bucket))
     withheld = _bucket_sum(item["taxes_withheld"], lambda c: F.lit(True))
-    out["marketplace_facilitator_tax"] = F.when(is_chargeback, LINE_ZERO).otherwise(withheld)
+    out["marketplace_facilitator_tax"] = F.when(is_chargeback, line_zero()).otherwise(withheld)
     out["promotional_rebates"] = _bucket_sum(item["promotions"], lambda c: F.lit(True))
     for bucket in ("selling_fees", "fba_fees", "other_fees"):
         out[bucket] = _bucket_sum(fees, fee_is(bucket))
@@ -272,7 +276,7 @@ def adjustment_lines(adjustments_current: DataFrame) -> DataFrame:
         "adjustment_type", "posted_date", F.posexplode("items").alias("item_pos", "item"),
     )
     amount = F.coalesce(F.col("item.total_amount"), F.lit(0).cast(MONEY)).cast(LINE_MONEY)
-    buckets = {b: LINE_ZERO for b in BUCKETS}
+    buckets = {b: line_zero() for b in BUCKETS}
     buckets["other_fees"] = amount
     return exploded.select(
         "group_id", "pull_id", "page_no", "pos", "item_pos",
