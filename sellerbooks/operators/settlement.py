@@ -42,6 +42,7 @@ def line_zero() -> Column:
     """0.00 as a ledger-line amount."""
     return F.lit(0).cast(LINE_MONEY)
 
+
 ORDER_LIST = "ShipmentEventList"
 REFUND_LIST = "RefundEventList"
 CHARGEBACK_LIST = "ChargebackEventList"
@@ -316,18 +317,34 @@ def currency_violations(groups: DataFrame, events: DataFrame) -> DataFrame:
     return _violations_from_events(cur)
 
 
-def _violations_from_events(events_current: DataFrame) -> DataFrame:
+def _foreign_currencies(events_with_currency: DataFrame) -> DataFrame:
+    """One row per component whose currency differs from its group's: ``group_id, currency_code, bad_currency``."""
     g = F.col("currency_code")
 
     def currencies(field: str) -> Column:
         return F.transform(F.col(f"item.{field}"), lambda c: c["currency"])
 
-    per_item = events_current.select(
+    per_item = events_with_currency.select(
         "group_id", "currency_code", F.explode("items").alias("item"))
     all_ccy = F.concat(*[F.coalesce(currencies(f), F.array().cast("array<string>"))
                          for f in ("fees", "charges", "promotions", "taxes_withheld")])
     bad = F.filter(all_ccy, lambda c: c.isNull() | g.isNull() | (c != g))
-    return (per_item.select("group_id", "currency_code", F.explode(bad).alias("bad_currency"))
+    return per_item.select("group_id", "currency_code", F.explode(bad).alias("bad_currency"))
+
+
+def groups_with_foreign_currency(events: DataFrame, pulls: DataFrame) -> DataFrame:
+    """Group ids the currency check holds back.
+
+    Copies of a landed row do not change whether a group fails, so this pass
+    skips duplicate removal: it reads only the currency fields of the current
+    pulls' rows and reduces them map-side to distinct group ids.
+    """
+    cur = events.join(pulls.select("group_id", "pull_id", "currency_code"), ["group_id", "pull_id"], "inner")
+    return _foreign_currencies(cur).select("group_id").distinct()
+
+
+def _violations_from_events(events_current: DataFrame) -> DataFrame:
+    return (_foreign_currencies(events_current)
             .groupBy("group_id", "bad_currency")
             .agg(F.first("currency_code").alias("group_currency"),
                  F.count(F.lit(1)).alias("component_count"))
@@ -361,7 +378,7 @@ def settlement_ledger(groups: DataFrame, events: DataFrame, adjustments: DataFra
     """The compacted money ledger of all current pulls, without groups that fail the currency check."""
     pulls = current_pulls(groups)
     ev_cur = events_of_current_pulls(events, pulls)
-    bad_groups = _violations_from_events(ev_cur).select("group_id").distinct()
+    bad_groups = groups_with_foreign_currency(events, pulls)
     ev = event_lines(ev_cur).select(*LINE_COLUMNS, "item_pos")
     adj = adjustment_lines(adjustments_of_current_pulls(adjustments, pulls)).select(
         *LINE_COLUMNS, "item_pos")
