@@ -18,6 +18,7 @@ one row per uploaded file.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -135,10 +136,16 @@ def broadcast_bounded(df: DataFrame, max_rows: int) -> DataFrame:
 
     The row count is measured (one small job), so the broadcast side has a
     proven bound; beyond it, the join falls back to a sort-merge join that
-    adaptive execution splits on skewed keys.
+    adaptive execution splits on skewed keys.  The counted rows are kept
+    (memory, then disk) so the join does not compute them again; a lost
+    executor's blocks are recomputed from the plan.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = kept.count()
+    if n <= max_rows:
+        return F.broadcast(kept)
+    kept.unpersist()
+    return df
 
 
 def join_effective_cost(facts: DataFrame, costs: DataFrame, ts: str = "order_datetime",
