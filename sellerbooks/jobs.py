@@ -21,7 +21,7 @@ from sellerbooks.operators import inbound as inb
 from sellerbooks.operators import inventory as inv
 from sellerbooks.operators import orders as ordr
 from sellerbooks.operators import settlement as stl
-from sellerbooks.plans import audits, expense_reports, profit, sales, stock
+from sellerbooks.plans import audits, expense_reports, export, models, profit, sales, stock
 from sellerbooks.plans.books import Books
 
 EVENT_TABLES = ("settlement_events", "adjustment_events", "fee_events", "ads_payments")
@@ -459,6 +459,34 @@ def unsettled_orders(spark: SparkSession, root: str, as_of: datetime | None = No
                                  as_of or _order_feed_as_of(b), grace_days)
 
 
+# ------------------------------------------------------------------ learned views and export
+
+def demand_forecast(spark: SparkSession, root: str, as_of: datetime | None = None, horizon: int = 8,
+                    alpha: float = 0.3) -> DataFrame:
+    """Weekly net-unit forecast per SKU for the coming weeks (exponential smoothing)."""
+    b = Books(spark, root)
+    return models.demand_forecast(b.sku_orders, _local_as_of(b, as_of), horizon, alpha)
+
+
+def refund_risk_model(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
+    """Refund probability of each recent order line, learned from older orders and refunds."""
+    b = Books(spark, root)
+    states = ordr.order_state_table(b["order_feed"])
+    return models.refund_risk_scores(b.sku_orders, states, _local_as_of(b, as_of))
+
+
+def sku_sales_clusters(spark: SparkSession, root: str, k: int = 6) -> DataFrame:
+    """SKU segments with similar monthly sales shape, volume, volatility and refund level."""
+    return models.sku_sales_segments(Books(spark, root).sku_orders, k)
+
+
+def export_report(spark: SparkSession, root: str, layout: str = "fixed") -> DataFrame:
+    """The monthly profit and loss as formatted text lines (fixed-width or HTML)."""
+    report = monthly_pl(spark, root)
+    formats = {c: "usd" for c in ("product_sales", "selling_fees", "cogs", "expenses", "sga", "net_income")}
+    return export.export_report(report, formats, layout, order_by=["year", "month"])
+
+
 # ------------------------------------------------------------------ audits
 
 def clawbacks(spark: SparkSession, root: str) -> DataFrame:
