@@ -459,6 +459,37 @@ def unsettled_orders(spark: SparkSession, root: str, as_of: datetime | None = No
                                  as_of or _order_feed_as_of(b), grace_days)
 
 
+# ------------------------------------------------------------------ rejects and quarantine
+
+def catalog_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog lines the catalog load rejects, with file name, line number and reason."""
+    return cat.catalog_rejects(Books(spark, root)["catalog_lines"])
+
+
+def cost_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Cost-file lines the cost load rejects (format, unknown SKU), with file name, line number and reason."""
+    b = Books(spark, root)
+    return cst.cost_changes(b["cost_lines"], b.catalog)[1]
+
+
+def expense_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Hand-entered expenses the expense load rejects, with the reason."""
+    from sellerbooks.operators.expenses import expense_rejects as rejects
+    return rejects(Books(spark, root)["expense_entries"]).select(
+        "entry_id", "entered_at", "source_name", "expense_datetime", "type", "description", "total", "reason")
+
+
+def inventory_rejects(spark: SparkSession, root: str, zone: str = "UTC") -> DataFrame:
+    """Winning supply rows held back because a quantity is missing."""
+    return inv.rejected_rows(Books(spark, root, zone)["supply_reports"], zone)
+
+
+def quarantined_ledger_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Settlement lines of current pulls held out of the ledger because they have no SKU."""
+    b = Books(spark, root)
+    return stl.quarantined_lines(b["event_groups"], b["settlement_events"], b["adjustment_events"])
+
+
 # ------------------------------------------------------------------ learned views and export
 
 def demand_forecast(spark: SparkSession, root: str, as_of: datetime | None = None, horizon: int = 8,

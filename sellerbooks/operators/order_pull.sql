@@ -1,7 +1,7 @@
 -- Orders created in the seven days before the newest order-feed pull, one row per item.
 WITH w AS (SELECT max(pulled_at) AS end_ts FROM order_feed),
 sel AS (
-  SELECT s.* FROM order_states s, w
+  SELECT s.* FROM order_state_rows s, w
   WHERE s.purchase_date >= w.end_ts - INTERVAL 7 DAY AND s.purchase_date < w.end_ts
 ), flat AS (
   SELECT *, unnest(CASE WHEN len(items) = 0 THEN [NULL] ELSE items END) AS i FROM sel

@@ -11,7 +11,7 @@ from sellerbooks.reference_sql import available, reference_sql
 # Statements that define shared intermediate tables rather than a job's result.
 SHARED = {"classified_lines", "current_headers", "current_events", "event_components", "costed_lines_strict",
           "costed_lines_inclusive", "busiest_sku", "settled_as_of", "latest_expense_month",
-          "inventory_winners", "order_states", "daily_sales"}
+          "inventory_winners", "order_state_rows", "daily_sales"}
 
 JOB_NAMES = [n for n in available() if hasattr(jobs, n) and n not in SHARED]
 
