@@ -342,3 +342,22 @@ def test_catalog_lines_with_inch_marks_and_empty_fields(spark):
     assert stamps["A2"] == (datetime(2018, 1, 1), datetime(2018, 1, 1))
     with pytest.raises(ValueError):
         cat.sku_catalog(lines, fail_on_reject=True)
+
+
+def test_settlement_window_durations_ids_and_future_start(spark):
+    def hdr(pid, gid, start):
+        row = list(header(pid, gid, datetime(2018, 3, 1)))
+        row[7] = start
+        return tuple(row)
+    g = spark.createDataFrame([hdr(1, "G1", datetime(2018, 2, 28, 12)), hdr(2, "G2", datetime(2018, 2, 20)),
+                               hdr(3, "G3", datetime(2018, 1, 31)), hdr(4, "G2", datetime(2018, 2, 20))],
+                              landed.EVENT_GROUPS)
+    now = datetime(2018, 3, 1)
+    def ids(df):
+        return sorted(r.group_id for r in df.collect())
+    assert ids(stl.settlement_window(g, now)) == ["G1"]
+    assert ids(stl.settlement_window(g, now, duration="WEEK")) == ["G1"]
+    assert ids(stl.settlement_window(g, now, duration="MONTH")) == ["G1", "G2"]
+    assert [r.pull_id for r in stl.settlement_window(g, now, duration="MONTH", reload_ids=["G2"]).collect()] == [4]
+    with pytest.raises(ValueError):
+        stl.settlement_window(g, now, start=datetime(2018, 3, 2))
