@@ -353,6 +353,7 @@ def test_settlement_window_durations_ids_and_future_start(spark):
                                hdr(3, "G3", datetime(2018, 1, 31)), hdr(4, "G2", datetime(2018, 2, 20))],
                               landed.EVENT_GROUPS)
     now = datetime(2018, 3, 1)
+
     def ids(df):
         return sorted(r.group_id for r in df.collect())
     assert ids(stl.settlement_window(g, now)) == ["G1"]
