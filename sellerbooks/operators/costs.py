@@ -47,7 +47,7 @@ def parse_cost_lines(lines: DataFrame) -> DataFrame:
     cost_ok = cost_text.rlike(r"^[0-9]+(\.[0-9]{1,2})?$")
     date_ok = date_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(
         date_text, "yyyy-MM-dd").isNotNull()
-    is_header = F.lower(sku) == F.lit("sku")
+    is_header = F.coalesce(F.lower(sku) == F.lit("sku"), F.lit(False))
     reason = (F.when(~n.isin(2, 3), F.format_string("expected 2 or 3 fields, found %d", n))
               .when(~cost_ok, "cost is not a decimal amount")
               .when((n == 3) & ~date_ok, "start date is not YYYY-MM-DD"))
