@@ -1,0 +1 @@
+"""Column expressions: money, local time and text formatting."""

@@ -1,0 +1,106 @@
+"""Set-based merges of incoming rows into stored tables, and audit stamps.
+
+Each merge is a function from ``(current, incoming)`` to the next table
+state: incoming rows are reduced to one per key, joined to the stored rows,
+and each column is chosen with ``when``.  Applying the same input twice gives
+the same table.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+AUDIT_COLUMNS = ["creation_user", "creation_date", "latest_user", "latest_update"]
+
+
+def _same(cols: list[str], left: str, right: str) -> Column:
+    checks = [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in cols]
+    return reduce(lambda a, b: a & b, checks, F.lit(True))
+
+
+def replace_group_events(current: DataFrame, incoming: DataFrame, group_ids: DataFrame,
+                         group_col: str = "group_id") -> DataFrame:
+    """Drop every stored row of the reloaded groups and add the incoming rows.
+
+    A group listed in ``group_ids`` loses its old rows even when it has no
+    incoming rows (an empty reload).
+    """
+    ids = group_ids.select(F.col(group_col)).distinct()
+    return current.join(ids, group_col, "left_anti").unionByName(incoming.select(*current.columns))
+
+
+def upsert_case_packs(current: DataFrame, packs: DataFrame) -> DataFrame:
+    """Each SKU keeps one case pack; a pack with a new vendor SKU or size replaces the stored one."""
+    cols = ["sku", "vendor_sku", "pack_size"]
+    kept = current.select(*cols).join(packs.select("sku"), "sku", "left_anti")
+    return kept.unionByName(packs.select(*cols))
+
+
+def upsert_active_sources(current: DataFrame, listings: DataFrame) -> DataFrame:
+    """Listings ``(sku, sku_source_id, source_name, active)``: changed listings are overwritten and
+    re-activated, new ones added; stored listings are never deactivated."""
+    cols = ["sku", "sku_source_id", "source_name", "active"]
+    cur, inc = current.select(*cols).alias("c"), listings.select(*cols).alias("i")
+    joined = cur.join(inc, F.col("c.sku") == F.col("i.sku"), "full_outer")
+    changed = F.col("i.sku").isNotNull() & (
+        F.col("c.sku").isNull() | ~_same(["sku_source_id", "source_name"], "c", "i"))
+    return joined.select(
+        F.coalesce("c.sku", "i.sku").alias("sku"),
+        F.when(changed, F.col("i.sku_source_id")).otherwise(F.col("c.sku_source_id")).alias("sku_source_id"),
+        F.when(changed, F.col("i.source_name")).otherwise(F.col("c.source_name")).alias("source_name"),
+        F.when(changed, F.lit(True)).otherwise(F.col("c.active")).alias("active"))
+
+
+def upsert_inbound_shipments(current: DataFrame, headers: DataFrame) -> DataFrame:
+    """New shipments are inserted whole; for stored ones only the status (``condition_name``) changes."""
+    cols = ["ext_shipment_id", "source_name", "condition_name", "ext_shipment_name", "destination"]
+    cur, inc = current.select(*cols).alias("c"), headers.select(*cols).alias("i")
+    joined = cur.join(inc, F.col("c.ext_shipment_id") == F.col("i.ext_shipment_id"), "full_outer")
+    stored = F.col("c.ext_shipment_id").isNotNull()
+    return joined.select(*[
+        F.when(stored, F.col(f"c.{c}")).otherwise(F.col(f"i.{c}")).alias(c) if c != "condition_name" else
+        F.coalesce(F.col("i.condition_name"), F.col("c.condition_name")).alias(c) for c in cols])
+
+
+def upsert_inbound_items(current: DataFrame, items: DataFrame) -> DataFrame:
+    """Items keyed by (shipment, SKU): all quantities change, but only when the received quantity does."""
+    key = ["inbound_shipment_id", "sku"]
+    cols = key + ["quantity_shipped", "quantity_in_case", "quantity_received"]
+    cur, inc = current.select(*cols).alias("c"), items.select(*cols).alias("i")
+    on = reduce(lambda a, b: a & b, [F.col(f"c.{k}") == F.col(f"i.{k}") for k in key])
+    joined = cur.join(inc, on, "full_outer")
+    take = F.col("i.inbound_shipment_id").isNotNull() & (
+        F.col("c.inbound_shipment_id").isNull()
+        | ~F.col("c.quantity_received").eqNullSafe(F.col("i.quantity_received")))
+    return joined.select(*[F.when(take, F.col(f"i.{c}")).otherwise(F.col(f"c.{c}")).alias(c) for c in cols])
+
+
+def stamp_audit(previous: DataFrame | None, nxt: DataFrame, key: list[str], user: str,
+                as_of: datetime) -> DataFrame:
+    """Audit columns for the next state of a table.
+
+    Rows new to the table get creation and latest stamps of ``user`` at
+    ``as_of``; changed rows keep their creation stamp and get a new latest
+    stamp; unchanged rows keep both.  ``previous`` carries the audit columns.
+    """
+    values = [c for c in nxt.columns if c not in AUDIT_COLUMNS]
+    stamp_user, stamp_time = F.lit(user), F.lit(as_of).cast("timestamp_ntz")
+    if previous is None:
+        return nxt.select(*values, stamp_user.alias("creation_user"), stamp_time.alias("creation_date"),
+                          stamp_user.alias("latest_user"), stamp_time.alias("latest_update"))
+    prev = previous.select(*values, *AUDIT_COLUMNS).alias("p")
+    on = reduce(lambda a, b: a & b, [F.col(f"n.{k}").eqNullSafe(F.col(f"p.{k}")) for k in key])
+    joined = nxt.select(*values).alias("n").join(prev, on, "left")
+    existed = F.col(f"p.{key[0]}").isNotNull() | reduce(
+        lambda a, b: a | b, [F.col(f"p.{c}").isNotNull() for c in AUDIT_COLUMNS])
+    changed = ~_same([c for c in values if c not in key], "n", "p")
+    return joined.select(
+        *[F.col(f"n.{c}").alias(c) for c in values],
+        F.when(existed, F.col("p.creation_user")).otherwise(stamp_user).alias("creation_user"),
+        F.when(existed, F.col("p.creation_date")).otherwise(stamp_time).alias("creation_date"),
+        F.when(existed & ~changed, F.col("p.latest_user")).otherwise(stamp_user).alias("latest_user"),
+        F.when(existed & ~changed, F.col("p.latest_update")).otherwise(stamp_time).alias("latest_update"))

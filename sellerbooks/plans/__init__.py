@@ -1,0 +1 @@
+"""Reports and learned views over the derived tables."""

@@ -1,0 +1,63 @@
+"""Merges of incoming rows into stored tables, audit stamps, and the warehouse round trip."""
+
+from __future__ import annotations
+
+import tempfile
+from datetime import datetime
+
+from sellerbooks.operators import merges
+from sellerbooks.plans.books import Books
+from sellerbooks.sources import warehouse
+
+
+def test_empty_reload_removes_a_groups_rows(spark):
+    current = spark.createDataFrame([("G1", 1), ("G1", 2), ("G2", 3)], "group_id string, v int")
+    incoming = spark.createDataFrame([("G2", 4)], "group_id string, v int")
+    reloaded = spark.createDataFrame([("G1",), ("G2",)], "group_id string")
+    got = sorted(tuple(r) for r in merges.replace_group_events(current, incoming, reloaded).collect())
+    assert got == [("G2", 4)]
+
+
+def test_listings_are_never_deactivated_and_change_only_on_new_values(spark):
+    current = spark.createDataFrame([("A", "x", "acct1", False), ("B", "y", "acct1", True)],
+                                    "sku string, sku_source_id string, source_name string, active boolean")
+    incoming = spark.createDataFrame([("A", "x", "acct1", True), ("B", "z", "acct2", True), ("C", "w", "acct1", True)],
+                                     "sku string, sku_source_id string, source_name string, active boolean")
+    got = {r.sku: tuple(r) for r in merges.upsert_active_sources(current, incoming).collect()}
+    assert got == {"A": ("A", "x", "acct1", False), "B": ("B", "z", "acct2", True), "C": ("C", "w", "acct1", True)}
+
+
+def test_inbound_merges(spark):
+    ships = spark.createDataFrame([("S1", "a1", "WORKING", "n1", "DC1")],
+                                  "ext_shipment_id string, source_name string, condition_name string, "
+                                  "ext_shipment_name string, destination string")
+    new = spark.createDataFrame([("S1", "a2", "SHIPPED", "n2", "DC2"), ("S2", "a1", "WORKING", "m", "DC3")],
+                                ships.schema)
+    got = {r.ext_shipment_id: tuple(r) for r in merges.upsert_inbound_shipments(ships, new).collect()}
+    assert got == {"S1": ("S1", "a1", "SHIPPED", "n1", "DC1"), "S2": ("S2", "a1", "WORKING", "m", "DC3")}
+    items = spark.createDataFrame([("S1", "A", 10, 1, 0)], "inbound_shipment_id string, sku string, "
+                                  "quantity_shipped long, quantity_in_case long, quantity_received long")
+    same_received = spark.createDataFrame([("S1", "A", 12, 1, 0)], items.schema)
+    new_received = spark.createDataFrame([("S1", "A", 12, 1, 4)], items.schema)
+    assert [tuple(r) for r in merges.upsert_inbound_items(items, same_received).collect()] == [("S1", "A", 10, 1, 0)]
+    assert [tuple(r) for r in merges.upsert_inbound_items(items, new_received).collect()] == [("S1", "A", 12, 1, 4)]
+
+
+def test_audit_stamps_follow_inserts_and_changes(spark):
+    t0, t1 = datetime(2018, 1, 1), datetime(2018, 2, 1)
+    first = spark.createDataFrame([("A", "v1"), ("B", "v1")], "sku string, vendor string")
+    stamped = merges.stamp_audit(None, first, ["sku"], "loader", t0)
+    nxt = spark.createDataFrame([("A", "v1"), ("B", "v2"), ("C", "v1")], "sku string, vendor string")
+    got = {r.sku: (r.creation_user, r.creation_date, r.latest_update)
+           for r in merges.stamp_audit(stamped, nxt, ["sku"], "ops", t1).collect()}
+    assert got == {"A": ("loader", t0, t0), "B": ("loader", t0, t1), "C": ("ops", t1, t1)}
+
+
+def test_warehouse_round_trip(spark, data_dir):
+    books = Books(spark, f"{data_dir}/sf0.001")
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/warehouse"
+    names = warehouse.publish(books, target)
+    assert "financial_shipment_events" in names and "order_sources" in names
+    ledger = warehouse.read_table(spark, target, "financial_shipment_events")
+    assert ledger.count() == books.ledger.count()
+    assert warehouse.read_table(spark, target, "vendors").filter("vendor_name = 'Unknown'").count() == 1
