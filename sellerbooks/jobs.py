@@ -561,5 +561,6 @@ def duplicate_landings(spark: SparkSession, root: str) -> DataFrame:
 
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     """Warehouse rows breaking declared keys, references, not-null, length or sign rules."""
-    b = Books(spark, root)
+    # Each table feeds several checks, so it is derived once.
+    b = Books(spark, root).keep("ledger", "inventory", "inbound_items", "skus", "costs", "expense_events")
     return audits.constraint_violations(b.skus, b.costs, b.inventory, b.ledger, b.expense_events, b.inbound_items)
