@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import calendar
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +36,18 @@ def year_month(col: Column | str) -> Column:
     return F.date_format(col, "yyyy-MM")
 
 
+def wall_clock(dt: datetime) -> Column:
+    """A local wall-clock time as a ``timestamp_ntz`` literal, whatever the session or process zone."""
+    return F.lit(dt.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def utc_instant(dt: datetime) -> Column:
+    """A datetime (naive ones read as UTC) as a ``timestamp`` instant literal."""
+    aware = dt if dt.tzinfo else dt.replace(tzinfo=timezone.utc)
+    micros = calendar.timegm(aware.utctimetuple()) * 1_000_000 + aware.microsecond
+    return F.timestamp_micros(F.lit(micros))
+
+
 def midnight(col: Column | str) -> Column:
     """A date read as midnight local time (``timestamp_ntz``)."""
     c = F.col(col) if isinstance(col, str) else col

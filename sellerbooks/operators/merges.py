@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sellerbooks.functions.timecols import wall_clock
+
 AUDIT_COLUMNS = ["creation_user", "creation_date", "latest_user", "latest_update"]
 
 
@@ -88,7 +90,7 @@ def stamp_audit(previous: DataFrame | None, nxt: DataFrame, key: list[str], user
     stamp; unchanged rows keep both.  ``previous`` carries the audit columns.
     """
     values = [c for c in nxt.columns if c not in AUDIT_COLUMNS]
-    stamp_user, stamp_time = F.lit(user), F.lit(as_of).cast("timestamp_ntz")
+    stamp_user, stamp_time = F.lit(user), wall_clock(as_of)
     if previous is None:
         return nxt.select(*values, stamp_user.alias("creation_user"), stamp_time.alias("creation_date"),
                           stamp_user.alias("latest_user"), stamp_time.alias("latest_update"))

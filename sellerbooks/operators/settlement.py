@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sellerbooks.functions.money import BUCKETS, MONEY
-from sellerbooks.functions.timecols import local_time
+from sellerbooks.functions.timecols import local_time, utc_instant
 
 LINE_MONEY = T.DecimalType(23, 2)
 
@@ -161,7 +161,7 @@ def settlement_window(groups: DataFrame, as_of: datetime, end: datetime | None =
     if start > as_of:
         raise ValueError(f"window start {start} is after the current time {as_of}")
     h = current_headers(groups)
-    out = h.filter((F.col("group_start") >= F.lit(start)) & (F.col("group_start") < F.lit(end)))
+    out = h.filter((F.col("group_start") >= utc_instant(start)) & (F.col("group_start") < utc_instant(end)))
     if reload_ids is not None:
         out = out.filter(F.col("group_id").isin(list(reload_ids)))
     return out.select("group_id", "group_start", "processing_status", "pull_id")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sellerbooks.functions.timecols import wall_clock
 from sellerbooks.operators.expenses import type_is
 
 D = T.DecimalType
@@ -20,7 +21,7 @@ D = T.DecimalType
 
 def _in_range(col: str, start: datetime, end: datetime):
     c = F.col(col)
-    return (c >= F.lit(start).cast("timestamp_ntz")) & (c < F.lit(end).cast("timestamp_ntz"))
+    return (c >= wall_clock(start)) & (c < wall_clock(end))
 
 
 def _year_range(year: int):

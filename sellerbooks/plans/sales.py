@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sellerbooks.functions.money import gross_sales, ratio
-from sellerbooks.functions.timecols import local_time, year_month
+from sellerbooks.functions.timecols import local_time, wall_clock, year_month
 
 D = T.DecimalType
 
@@ -33,7 +33,7 @@ def rolling_sales(ledger: DataFrame, as_of: datetime, days: int = 30) -> DataFra
     The frames count rows (days with sales), not calendar days.
     """
     since = datetime.combine((as_of - timedelta(days=days)).date(), datetime.min.time())
-    rows = ledger.filter(F.col("posted_dt") >= F.lit(since).cast("timestamp_ntz"))
+    rows = ledger.filter(F.col("posted_dt") >= wall_clock(since))
     daily = rows.groupBy(F.to_date("posted_dt").alias("posted")).agg(F.sum(gross_sales()).alias("sales"))
     w = Window.orderBy("posted")
     w7, w30 = w.rowsBetween(-6, 0), w.rowsBetween(-29, 0)

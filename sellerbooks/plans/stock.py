@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sellerbooks.functions.money import add
+from sellerbooks.functions.timecols import wall_clock
 from sellerbooks.operators.inbound import DONE_STATUSES
 from sellerbooks.plans.profit import cogs_expr, costed_lines, fees_expr
 
@@ -28,7 +29,7 @@ def _net_units() -> Column:
 def _recent_lines(sku_orders: DataFrame, costs: DataFrame, as_of: datetime, days: int) -> DataFrame:
     since = as_of - timedelta(days=days)
     lines = costed_lines(sku_orders, costs)
-    return lines.filter(F.col("order_datetime") > F.lit(since).cast("timestamp_ntz"))
+    return lines.filter(F.col("order_datetime") > wall_clock(since))
 
 
 def _sales_summary(lines: DataFrame, keys: list[str]) -> DataFrame:
@@ -116,7 +117,7 @@ def reorder_quantities(sku_orders: DataFrame, inventory: DataFrame, shipments: D
     hand + inbound).
     """
     since = as_of - timedelta(days=days)
-    units = (sku_orders.filter(F.col("order_datetime") > F.lit(since).cast("timestamp_ntz"))
+    units = (sku_orders.filter(F.col("order_datetime") > wall_clock(since))
              .groupBy("sku").agg(F.sum(_net_units()).cast("bigint").alias("units")))
     on_hand = inventory.groupBy("sku").agg(F.sum("quantity_total").cast("bigint").alias("on_hand"))
     open_ships = shipments.filter(~F.col("condition_name").isin(list(DONE_STATUSES))).select(

@@ -134,3 +134,14 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, partitions):
         assert sorted(tuple(r) for r in jobs.monthly_pl(spark, sf001).collect()) == baseline
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@pytest.mark.parametrize("job", ["monthly_pl", "order_pull", "rolling_sales", "settlement_groups_current"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, job):
+    baseline = sorted(tuple(r) for r in getattr(jobs, job)(spark, sf001).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        moved = sorted(tuple(r) for r in getattr(jobs, job)(spark, sf001).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert moved == baseline
