@@ -145,3 +145,35 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, job):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert moved == baseline
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_sketched_order_counts_are_close_to_exact(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    approx = {(r.month, r.marketplace): r.approx_orders for r in jobs.approx_distinct_orders_by_month(spark, root).collect()}
+    ledger = jobs.settlement_ledger(spark, root).filter((F.col("event_type") == "Order") & F.col("posted_dt").isNotNull())
+    exact = {(r.month, r.marketplace): r.n for r in ledger.groupBy(
+        F.date_format("posted_dt", "yyyy-MM").alias("month"), "marketplace").agg(
+        F.count_distinct("source_order_id").alias("n")).collect()}
+    assert approx.keys() == exact.keys()
+    for key, n in exact.items():
+        if n < 100:
+            assert approx[key] == n, key
+        else:
+            assert abs(approx[key] - n) <= 0.05 * n, key
+
+
+def test_order_value_quantiles_are_within_one_percent_in_rank(spark, sf001):
+    import math
+    states = jobs.order_states(spark, sf001).filter((F.col("order_status") == "Shipped") & F.col("order_total").isNotNull())
+    values = {}
+    for r in states.select(F.date_format("purchase_date", "yyyy-MM").alias("m"), "order_total").collect():
+        values.setdefault(r.m, []).append(r.order_total)
+    for r in jobs.approx_order_value_quantiles(spark, sf001).collect():
+        vals = sorted(values[r.month])
+        n = len(vals)
+        assert r.orders == n
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(k - target) for k in ranks) <= max(0.01 * n, 0), (r.month, q)
