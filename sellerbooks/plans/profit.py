@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from sellerbooks.functions.money import FEE_COLUMNS, add
 from sellerbooks.functions.timecols import month_str, year_str
-from sellerbooks.operators.costs import join_effective_cost
+from sellerbooks.operators.costs import COST_BROADCAST_ROWS, broadcast_bounded, join_effective_cost
 from sellerbooks.operators.expenses import SGA_TYPES, type_is
 
 D = T.DecimalType
@@ -191,7 +191,9 @@ def account_monthly_pl(sku_orders_with_account: DataFrame, costs: DataFrame) ->
 def vendor_monthly_pl(sku_orders: DataFrame, costs: DataFrame, skus: DataFrame) -> DataFrame:
     """Monthly sales, net units, fees, cost of goods and margin per vendor."""
     lines = _with_month(costed_lines(sku_orders, costs))
-    lines = lines.join(skus.select("sku", "vendor_name"), "sku", "inner")
+    # One row per SKU: broadcast once its size is checked, so the hot SKU meets no shuffle join.
+    vendors = broadcast_bounded(skus.select("sku", "vendor_name"), COST_BROADCAST_ROWS)
+    lines = lines.join(vendors, "sku", "inner")
     out = lines.groupBy("vendor_name", "year", "month").agg(
         F.count_distinct("sku").alias("sku_count"), *_margin_aggs(net_units=True, with_fba=True))
     out = out.select(

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from sellerbooks.functions.money import gross_sales, ratio
 from sellerbooks.functions.timecols import local_time, wall_clock, year_month
+from sellerbooks.operators.costs import COST_BROADCAST_ROWS, broadcast_bounded
 
 D = T.DecimalType
 
@@ -166,6 +167,8 @@ def fee_anomalies(sku_orders: DataFrame, tolerance: float = 0.03) -> DataFrame:
     rows = sku_orders.filter((F.col("type") == "Order") & (F.col("product_sales") > 0))
     rows = rows.withColumn("rate", (-F.col("selling_fees")).cast("double") / F.col("product_sales").cast("double"))
     usual = lower_median_by_key(rows, "sku", "rate", "usual_rate")
+    # One usual rate per SKU: broadcast once its size is checked, so the hot SKU's lines are not shuffled.
+    usual = broadcast_bounded(usual, COST_BROADCAST_ROWS)
     return (rows.join(usual, "sku", "inner")
             .filter(F.abs(F.col("rate") - F.col("usual_rate")) > F.lit(tolerance))
             .select("source_order_id", "sku", "order_datetime", "rate", "usual_rate"))
