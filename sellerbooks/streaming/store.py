@@ -86,11 +86,38 @@ class BatchStore:
                     .parquet(self.path(table)))
         except AnalysisException:
             return self.spark.createDataFrame([], full)
-        return data.join(F.broadcast(self.commits()), ["batch_id", "attempt"], "left_semi")
-
-    def current(self, table: str, schema: T.StructType, key: list[str]) -> DataFrame:
-        """Per key, the row of the newest committed batch; deleted keys are dropped."""
-        rows = self.versions(table, schema)
+        committed = data.join(F.broadcast(self.commits()), ["batch_id", "attempt"], "left_semi")
+        since = self.latest_snapshot(table)
+        if since is not None:
+            # Folders older than the newest full snapshot are never read again.
+            committed = committed.filter(F.col("batch_id") >= F.lit(since))
+        return committed
+
+    # ------------------------------------------------------------ snapshots
+    def _snapshots_path(self, table: str) -> str:
+        return f"{self.root}/_snapshots/{table}"
+
+    def latest_snapshot(self, table: str) -> int | None:
+        """The newest committed batch that wrote a full snapshot of ``table``."""
+        try:
+            log = self.spark.read.schema(COMMIT_SCHEMA).json(self._snapshots_path(table))
+        except AnalysisException:
+            return None
+        row = log.join(F.broadcast(self.commits()), ["batch_id", "attempt"], "left_semi").agg(
+            F.max("batch_id").alias("b")).first()
+        return row["b"] if row else None
+
+    def current(self, table: str, schema: T.StructType, key: list[str],
+                pending: DataFrame | None = None, pending_batch: int | None = None) -> DataFrame:
+        """Per key, the row of the newest committed batch; deleted keys are dropped.
+
+        ``pending`` rows (of the batch ``pending_batch`` being written) count
+        as the newest, so a batch can compute the table it is about to commit.
+        """
+        rows = self.versions(table, schema).drop("attempt")
+        if pending is not None:
+            rows = rows.unionByName(pending.select(*schema.fieldNames())
+                                    .withColumn("batch_id", F.lit(pending_batch).cast("bigint")))
         payload = [f.name for f in schema.fields if f.name not in key]
         latest = F.max_by(F.struct(*payload), F.col("batch_id")).alias("r")
         out = rows.groupBy(*key).agg(latest).select(*key, "r.*")
@@ -98,6 +125,22 @@ class BatchStore:
             out = out.filter(~F.coalesce(F.col(DELETED), F.lit(False))).drop(DELETED)
         return out
 
+    def write_keyed(self, table: str, rows: DataFrame, schema: T.StructType, key: list[str],
+                    batch_id: int, attempt: str, snapshot_every: int = 0) -> None:
+        """Write a batch's rows of a keyed table; every ``snapshot_every`` batches write the whole table.
+
+        A snapshot holds every live key, so readers skip all older folders.
+        """
+        if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
+            full = self.current(table, schema, key, rows, batch_id)
+            if DELETED in schema.fieldNames():
+                full = full.withColumn(DELETED, F.lit(False))
+            self.write(table, full.select(*schema.fieldNames()), batch_id, attempt)
+            rec = self.spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA)
+            rec.coalesce(1).write.mode("append").json(self._snapshots_path(table))
+        else:
+            self.write(table, rows.select(*schema.fieldNames()), batch_id, attempt)
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, key: list[str], how: str) -> DataFrame:
     """Join on ``key`` treating nulls as equal; the right side's key columns are dropped."""

@@ -1,0 +1,42 @@
+"""The batch-versioned store: commits, replays, tombstones and snapshots."""
+
+from __future__ import annotations
+
+import tempfile
+
+from pyspark.sql import types as T
+
+from sellerbooks.streaming.store import BatchStore, keyed_schema, with_tombstones
+
+SCHEMA = keyed_schema(T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())]))
+
+
+def apply(store, spark, batch_id, rows, touched, snapshot_every, commit=True):
+    if store.is_committed(batch_id):
+        return
+    attempt = store.new_attempt()
+    df = spark.createDataFrame(rows, "k string, v long")
+    keys = spark.createDataFrame([(k,) for k in touched], "k string")
+    store.write_keyed("t", with_tombstones(df, keys, ["k"], SCHEMA), SCHEMA, ["k"], batch_id, attempt, snapshot_every)
+    if commit:
+        store.commit(batch_id, attempt)
+
+
+def state(store):
+    return sorted(tuple(r) for r in store.current("t", SCHEMA, ["k"]).collect())
+
+
+def test_store_replays_tombstones_and_snapshots(spark):
+    store = BatchStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store")
+    apply(store, spark, 0, [("a", 1), ("b", 1)], ["a", "b"], 2)
+    apply(store, spark, 1, [("a", 2)], ["a", "c"], 2)
+    apply(store, spark, 1, [("a", 99)], ["a"], 2)            # a replay of a committed batch is skipped
+    assert state(store) == [("a", 2), ("b", 1)]
+    apply(store, spark, 2, [], ["b"], 2)                      # snapshot batch that also deletes b
+    assert store.latest_snapshot("t") == 2
+    assert state(store) == [("a", 2)]
+    apply(store, spark, 3, [("c", 5)], ["c"], 2, commit=False)  # crashed before its commit: invisible
+    assert state(store) == [("a", 2)]
+    apply(store, spark, 3, [("c", 6)], ["c"], 2)              # redone as a new attempt
+    assert state(store) == [("a", 2), ("c", 6)]
+    assert store.versions("t", SCHEMA).filter("batch_id < 2").count() == 0
