@@ -1,0 +1,29 @@
+"""Broadcast joins behind a measured size bound."""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension-like table (one row per SKU, group, cost version) broadcast to a fact table.
+BROADCAST_ROWS = 5_000_000
+
+
+def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_ROWS, keep: bool = True) -> DataFrame:
+    """Broadcast ``df`` if it has at most ``max_rows`` rows, else leave the join to a shuffle.
+
+    The row count is measured (one small job), so the broadcast side has a
+    proven bound; beyond it, the join falls back to a sort-merge join that
+    adaptive execution splits on skewed keys.  With ``keep`` the counted rows
+    are kept (memory, then disk) so the join does not compute them again; a
+    lost executor's blocks are recomputed from the plan.  Cheap inputs that a
+    long-running job derives afresh each time pass ``keep=False``.
+    """
+    if not keep:
+        return F.broadcast(df) if df.count() <= max_rows else df
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept.count() <= max_rows:
+        return F.broadcast(kept)
+    kept.unpersist()
+    return df

@@ -18,19 +18,19 @@ one row per uploaded file.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sellerbooks.functions.timecols import midnight
+from sellerbooks.operators.broadcast import BROADCAST_ROWS, broadcast_bounded
 from sellerbooks.operators.catalog import file_load_date
 
 COST = T.DecimalType(13, 2)
 EPOCH = "1970-01-01"
 
 # Largest cost table broadcast to the fact side of a cost join.
-COST_BROADCAST_ROWS = 5_000_000
+COST_BROADCAST_ROWS = BROADCAST_ROWS
 
 
 def parse_cost_lines(lines: DataFrame) -> DataFrame:
@@ -131,23 +131,6 @@ def apply_cost_changes(costs: DataFrame, changes: DataFrame, skus: DataFrame,
     return stored.unionByName(added), rejects
 
 
-def broadcast_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` if it has at most ``max_rows`` rows, else leave the join to a shuffle.
-
-    The row count is measured (one small job), so the broadcast side has a
-    proven bound; beyond it, the join falls back to a sort-merge join that
-    adaptive execution splits on skewed keys.  The counted rows are kept
-    (memory, then disk) so the join does not compute them again; a lost
-    executor's blocks are recomputed from the plan.
-    """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = kept.count()
-    if n <= max_rows:
-        return F.broadcast(kept)
-    kept.unpersist()
-    return df
-
-
 def join_effective_cost(facts: DataFrame, costs: DataFrame, ts: str = "order_datetime",
                         how: str = "inner", boundary: str = "strict",
                         broadcast_rows: int | None = COST_BROADCAST_ROWS) -> DataFrame:

@@ -13,7 +13,7 @@ one row per (group, order, type, SKU) (:func:`compact_ledger`).
 Scale notes
 -----------
 * Current headers are one row per group: an aggregate of the small header
-  table, broadcast to the event scan by Catalyst's size estimate.
+  table, broadcast to the event scans once its row count is checked.
 * Duplicate removal and compaction share one shuffle: events are hash
   partitioned on ``(group_id, order_id)`` once; the copy key and the
   compaction key both contain those columns, so neither aggregate adds an
@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 
 from sellerbooks.functions.money import BUCKETS, MONEY
 from sellerbooks.functions.timecols import local_time, utc_instant
+from sellerbooks.operators.broadcast import broadcast_bounded
 
 LINE_MONEY = T.DecimalType(23, 2)
 
@@ -80,12 +81,16 @@ def current_headers(groups: DataFrame) -> DataFrame:
 
 
 def current_pulls(groups: DataFrame) -> DataFrame:
-    """``group_id, pull_id, currency_code, group_start, source_name`` of each group's current pull."""
-    return current_headers(groups).select(
+    """``group_id, pull_id, currency_code, group_start, source_name`` of each group's current pull.
+
+    One row per group: it is broadcast to the event scans after its size is
+    checked, so the events are never shuffled to find their pull.
+    """
+    return broadcast_bounded(current_headers(groups).select(
         "group_id", "pull_id",
         F.col("original_total.currency").alias("currency_code"),
         "group_start", "source_name", "processing_status",
-    )
+    ), keep=False)
 
 
 def settlement_groups_current(groups: DataFrame, zone: str = "UTC") -> DataFrame:
