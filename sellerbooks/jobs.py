@@ -181,7 +181,7 @@ def account_monthly_pl(spark: SparkSession, root: str) -> DataFrame:
 def vendor_monthly_pl(spark: SparkSession, root: str) -> DataFrame:
     """Monthly margin per vendor."""
     b = Books(spark, root)
-    return profit.vendor_monthly_pl(b.sku_orders, b.costs, b.skus)
+    return profit.vendor_monthly_pl(b.sku_orders, b.costs, b.catalog)
 
 
 def cost_gap_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from sellerbooks.functions.money import FEE_COLUMNS, add
 from sellerbooks.functions.timecols import month_str, year_str
+from sellerbooks.operators.catalog import UNKNOWN
 from sellerbooks.operators.costs import COST_BROADCAST_ROWS, broadcast_bounded, join_effective_cost
 from sellerbooks.operators.expenses import SGA_TYPES, type_is
 
@@ -188,12 +189,19 @@ def account_monthly_pl(sku_orders_with_account: DataFrame, costs: DataFrame) ->
     return out.withColumn("margin", add("product_sales", "selling_fees", "cogs").cast(D(38, 2)))
 
 
-def vendor_monthly_pl(sku_orders: DataFrame, costs: DataFrame, skus: DataFrame) -> DataFrame:
-    """Monthly sales, net units, fees, cost of goods and margin per vendor."""
+def vendor_monthly_pl(sku_orders: DataFrame, costs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Monthly sales, net units, fees, cost of goods and margin per vendor.
+
+    The vendor of a SKU comes from the SKU table, which is the catalog plus a
+    placeholder with vendor ``Unknown`` for every other SKU a line names; so a
+    left join to the catalog with ``Unknown`` for the rest gives the same
+    vendor without deriving the placeholders from the ledger first.
+    """
     lines = _with_month(costed_lines(sku_orders, costs))
     # One row per SKU: broadcast once its size is checked, so the hot SKU meets no shuffle join.
-    vendors = broadcast_bounded(skus.select("sku", "vendor_name"), COST_BROADCAST_ROWS)
-    lines = lines.join(vendors, "sku", "inner")
+    vendors = broadcast_bounded(catalog.select("sku", "vendor_name"), COST_BROADCAST_ROWS)
+    lines = lines.join(vendors, "sku", "left").withColumn(
+        "vendor_name", F.coalesce(F.col("vendor_name"), F.lit(UNKNOWN)))
     out = lines.groupBy("vendor_name", "year", "month").agg(
         F.count_distinct("sku").alias("sku_count"), *_margin_aggs(net_units=True, with_fba=True))
     out = out.select(
