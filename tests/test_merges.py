@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 from datetime import datetime
+from decimal import Decimal as Dec
 
 from sellerbooks.operators import merges
+from sellerbooks.operators.settlement import upsert_settlement_groups
 from sellerbooks.plans.books import Books
 from sellerbooks.sources import warehouse
 
@@ -61,3 +63,22 @@ def test_warehouse_round_trip(spark, data_dir):
     ledger = warehouse.read_table(spark, target, "financial_shipment_events")
     assert ledger.count() == books.ledger.count()
     assert warehouse.read_table(spark, target, "vendors").filter("vendor_name = 'Unknown'").count() == 1
+
+
+def test_group_headers_reload_unless_unchanged_rules_are_on(spark):
+    cols = "ext_financial_event_group_id string, processing_status string, total decimal(13,2)"
+    stored = spark.createDataFrame([("G1", "Closed", Dec("5.00")), ("G2", "Open", Dec("1.00")),
+                                    ("G3", "Open", Dec("2.00"))], cols)
+    incoming = spark.createDataFrame([("G1", "Closed", Dec("6.00")), ("G2", "Open", Dec("1.00")),
+                                      ("G3", "Open", Dec("3.00")), ("G4", "Open", Dec("4.00"))], cols)
+    every = {r[0]: str(r[2]) for r in upsert_settlement_groups(stored, incoming).collect()}
+    assert every == {"G1": "6.00", "G2": "1.00", "G3": "3.00", "G4": "4.00"}
+    guarded = {r[0]: str(r[2]) for r in upsert_settlement_groups(stored, incoming, skip_unchanged=True).collect()}
+    assert guarded == {"G1": "5.00", "G2": "1.00", "G3": "3.00", "G4": "4.00"}
+
+
+def test_case_packs_follow_the_newest_line(spark):
+    current = spark.createDataFrame([("A", "V1", 6), ("B", "V2", 12)], "sku string, vendor_sku string, pack_size long")
+    packs = spark.createDataFrame([("A", "V1", 8), ("C", "V3", 1)], current.schema)
+    got = sorted(tuple(r) for r in merges.upsert_case_packs(current, packs).collect())
+    assert got == [("A", "V1", 8), ("B", "V2", 12), ("C", "V3", 1)]
