@@ -50,7 +50,7 @@ KINDS = [
     ),
     Kind(
         "secret",
-        r"(?i)password|passwd|secret|token|key",
+        r"[=:]",
         r"(?<![A-Za-z0-9])[A-Za-z0-9_/+]{12,128}+(?![A-Za-z0-9])",
         0.3,
         r"(?i)(?:password|passwd|secret|token|api[ _-]?key)['\"]? ?[=:] ?['\"]?$",
@@ -58,6 +58,14 @@ KINDS = [
 ]
 
 
+#: Every text with a match of any kind has one of these; most texts have none.
+HINT = "[0-9@]"
+
+
+def no_spans() -> Column:
+    return F.array().cast("array<struct<order:int,start:int,end:int,kind:string,score:double>>")
+
+
 def digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
@@ -134,8 +142,7 @@ def spans_of(text: Column, kind: Kind, order: int) -> Column:
 
     kept = F.filter(proposed(text, kind), lambda span: confirmed(kind.name, span["match"]))
     found = F.filter(F.transform(kept, scored), lambda span: span["score"] >= LEAST_SCORE)
-    nothing = F.array().cast("array<struct<order:int,start:int,end:int,kind:string,score:double>>")
-    return F.when(text.rlike(kind.hint), found).otherwise(nothing)
+    return F.when(text.rlike(kind.hint), found).otherwise(no_spans())
 
 
 def with_personal_data(documents: DataFrame) -> DataFrame:
@@ -147,7 +154,7 @@ def with_personal_data(documents: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     found = F.concat(*[spans_of(text, kind, order) for order, kind in enumerate(KINDS)])
-    return documents.select(*COLUMNS, found.alias("found"))
+    return documents.select(*COLUMNS, F.when(text.rlike(HINT), found).otherwise(no_spans()).alias("found"))
 
 
 def masked_documents(documents: DataFrame) -> DataFrame:
