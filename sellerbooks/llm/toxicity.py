@@ -15,46 +15,42 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerbooks.llm.characters import Characters, character_class, mixed, slices
+from sellerbooks.llm.characters import Characters, character_class, slices
 from sellerbooks.llm.documents import COLUMNS, read_documents
 from sellerbooks.llm.language import held_out
 
 #: Toxic examples and unlabelled texts that the classifier is fitted on, at most about; chosen by hash.
 TOXIC_ROWS = 4000
 UNLABELLED_ROWS = 12000
-#: Characters in a feature, and the number of features kept.
-GRAM = 5
+#: Words kept as features, at most.
 FEATURES = 512
-#: Standard errors by which a feature must be commoner in toxic texts; a million features are compared.
+#: Standard errors by which a word must be commoner in toxic texts; a million words are compared.
 LEAST_DIFFERENCE = 5.0
-#: Features are told apart by so many bits of their hash.
+#: Words are told apart by so many bits of their hash.
 BITS = 20
+#: How strongly weights are held near 0.
+DECAY = 1e-7
 #: A document with at least this score is toxic.
 THRESHOLD = 0.7
 
-_MULTIPLIERS = np.array([pow(0xC2B2AE3D27D4EB4F, i + 1, 1 << 64) for i in range(GRAM)], dtype=np.uint64)
 
-
-def gram_features(texts: list[str]) -> tuple[np.ndarray, Characters]:
-    """Number of every n-gram of the texts in lower case, with spaces for all but letters and digits."""
+def word_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Feature number of every word of the texts, in lower case, and the number of its text."""
     characters = Characters([text.lower() for text in texts])
-    codes = np.where(character_class(str.isalnum)[characters.codes], characters.codes, 32).astype(np.uint64)
-    count = max(len(codes) - GRAM + 1, 0)
-    total = np.zeros(count, dtype=np.uint64)
-    for step, multiplier in enumerate(_MULTIPLIERS):
-        total += codes[step : step + count] * multiplier
-    return (mixed(total) >> np.uint64(64 - BITS)).astype(np.int64), characters
+    starts, ends = characters.runs(character_class(str.isalnum))
+    hashes = characters.span_hashes(starts, ends)
+    return (hashes >> np.uint64(64 - BITS)).astype(np.int64), characters.text_of(starts)
 
 
 def holders(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """In how many toxic and unlabelled texts of a task each feature occurs."""
     counts = np.zeros((2, 1 << BITS), dtype=np.int32)
     for frame in slices(frames):
-        features, characters = gram_features(frame["text"].tolist())
-        pairs = np.unique(characters.text_of(np.arange(len(features))).clip(0) << BITS | features)
-        toxic = frame["toxic"].to_numpy(dtype=bool)[pairs >> BITS]
-        for side in (0, 1):
-            counts[side] += np.bincount(pairs[toxic == side] & ((1 << BITS) - 1), minlength=1 << BITS).astype(np.int32)
+        features, text = word_features(frame["text"].tolist())
+        pairs = np.unique(text << BITS | features)
+        for side, column in enumerate(("unlabelled", "toxic")):
+            members = pairs[frame[column].to_numpy(dtype=bool)[pairs >> BITS]] & ((1 << BITS) - 1)
+            counts[side] += np.bincount(members, minlength=1 << BITS).astype(np.int32)
     seen = np.flatnonzero(counts.any(axis=0))
     yield pd.DataFrame({"feature": seen, "unlabelled": counts[0][seen], "toxic": counts[1][seen]})
 
@@ -70,10 +66,9 @@ class Classifier(NamedTuple):
         """Text and place of every kept feature that occurs in it, once each."""
         slots = np.full(1 << BITS, -1, dtype=np.int16)
         slots[self.features] = np.arange(len(self.features))
-        features, characters = gram_features(texts)
+        features, text = word_features(texts)
         slot = slots[features]
-        at = np.flatnonzero(slot >= 0)
-        pairs = np.unique(characters.text_of(at).clip(0) * len(self.features) + slot[at]) if len(at) else at
+        pairs = np.unique((text * len(self.features) + slot)[slot >= 0])
         return np.divmod(pairs, max(len(self.features), 1))
 
     def score(self, texts: list[str]) -> np.ndarray:
@@ -82,24 +77,26 @@ class Classifier(NamedTuple):
         return 1 / (1 + np.exp(-odds.clip(-50, 50)))
 
 
-def fit(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 400) -> tuple[np.ndarray, float]:
-    """Weights and base of a linear classifier under the non-negative estimate of the logistic risk.
+def fit(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600) -> tuple[np.ndarray, float]:
+    """Weights and base of a linear classifier under the non-negative estimate of its risk.
 
-    The rows of both arrays say which features a text has. ``prior`` is the toxic share of the unlabelled.
+    The rows of both arrays say which words a text has. ``prior`` is the toxic share of the unlabelled.
+    The loss is the chance that the classifier gives to the wrong side.
     """
-    weights, base = np.zeros(toxic.shape[1]), float(np.log(prior / (1 - prior)))
+    weights, base = np.zeros(toxic.shape[1]), 0.0
     mean, spread = np.zeros(len(weights) + 1), np.zeros(len(weights) + 1)
     chance = lambda rows: 1 / (1 + np.exp(-(rows @ weights + base).clip(-50, 50)))
     for step in range(1, steps + 1):
         on_toxic, on_unlabelled = chance(toxic), chance(unlabelled)
-        clean_risk = -np.log1p(-on_unlabelled.clip(0, 1 - 1e-9)).mean() + prior * np.log1p(-on_toxic.clip(0, 1 - 1e-9)).mean()
-        # Slopes of the risks by the log odds of each text.
-        as_clean = (on_unlabelled / len(unlabelled), -prior * on_toxic / len(toxic))
+        clean_risk = on_unlabelled.mean() - prior * on_toxic.mean()
+        # Slopes of the risk on clean text, by the log odds of each text.
+        of_toxic = prior * on_toxic * (1 - on_toxic) / len(toxic)
+        of_unlabelled = on_unlabelled * (1 - on_unlabelled) / len(unlabelled)
         if clean_risk >= 0:
-            slopes = as_clean[0], as_clean[1] + prior * (on_toxic - 1) / len(toxic)
+            of_toxic, of_unlabelled = -2 * of_toxic, of_unlabelled
         else:
-            slopes = -as_clean[0], -as_clean[1]
-        slope = np.append(slopes[0] @ unlabelled + slopes[1] @ toxic + 1e-4 * weights, slopes[0].sum() + slopes[1].sum())
+            of_toxic, of_unlabelled = of_toxic, -of_unlabelled
+        slope = np.append(of_unlabelled @ unlabelled + of_toxic @ toxic + DECAY * weights, of_unlabelled.sum() + of_toxic.sum())
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         move = 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
         weights, base = weights - move[:-1], base - move[-1]
@@ -107,7 +104,7 @@ def fit(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 40
 
 
 def learn(documents: DataFrame, labels: DataFrame) -> Classifier:
-    """Fit a classifier on texts whose ``toxic`` label is 1 and on others, whose labels it doesn't use.
+    """Fit a classifier on texts whose ``toxic`` label is 1 and on a draw of all texts, labels unseen.
 
     At most about ``TOXIC_ROWS`` and ``UNLABELLED_ROWS`` texts take part, chosen by a hash of the id. The
     class prior is the toxic share among the labelled rows. Without a toxic example, every text scores 0.
@@ -118,19 +115,18 @@ def learn(documents: DataFrame, labels: DataFrame) -> Classifier:
     if not known.toxic or not rows:
         return Classifier(np.zeros(0, np.int64), np.zeros(0), -50.0)
     prior = min(max(known.toxic / known.all, 0.001), 0.5)
-    draw = F.pmod(F.xxhash64(F.lit("toxicity"), "doc_id"), F.lit(1 << 20)) / float(1 << 20)
-    confirmed = labels.where((F.col("toxic") == 1) & (draw < TOXIC_ROWS / known.toxic)).select("doc_id", F.lit(True).alias("confirmed"))
+    draw = lambda seed: F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 20)) / float(1 << 20)
+    confirmed = labels.where((F.col("toxic") == 1) & (draw("toxic") < TOXIC_ROWS / known.toxic))
     sample = (
         documents.select("doc_id", "text")
         .where("text is not null")
         .join(F.broadcast(confirmed), "doc_id", "left")
-        .withColumn("toxic", F.coalesce("confirmed", F.lit(False)))
-        .where(F.col("toxic") | (draw < UNLABELLED_ROWS / rows))
-        .select("text", "toxic")
+        .select("text", F.col("toxic").isNotNull().alias("toxic"), (draw("any") < UNLABELLED_ROWS / rows).alias("unlabelled"))
+        .where("toxic or unlabelled")
     )
     counts = sample.mapInPandas(holders, "feature long, unlabelled long, toxic long").groupBy("feature")
     counts = counts.agg(F.sum("unlabelled").alias("u"), F.sum("toxic").alias("t"))
-    total = sample.groupBy().agg(F.count_if("toxic").alias("t"), F.count_if(~F.col("toxic")).alias("u")).first()
+    total = sample.groupBy().agg(F.count_if("toxic").alias("t"), F.count_if("unlabelled").alias("u")).first()
     in_toxic, in_rest = F.col("t") / max(total.t, 1), F.col("u") / max(total.u, 1)
     pooled = (F.col("t") + F.col("u") + 1) / (total.t + total.u + 2)
     apart = (in_toxic - in_rest) / F.sqrt(pooled * (1 - pooled) * (1 / max(total.t, 1) + 1 / max(total.u, 1)))
@@ -142,16 +138,16 @@ def learn(documents: DataFrame, labels: DataFrame) -> Classifier:
         for frame in slices(frames):
             text, feature = picker.present(frame["text"].tolist())
             held = np.split(feature, np.searchsorted(text, np.arange(1, len(frame))))
-            yield pd.DataFrame({"toxic": frame["toxic"], "held": held})
+            yield frame[["toxic", "unlabelled"]].assign(held=held)
 
-    rows = sample.mapInPandas(described, "toxic boolean, held array<long>").toPandas()
+    rows = sample.mapInPandas(described, "toxic boolean, unlabelled boolean, held array<long>").toPandas()
     matrix = np.zeros((len(rows), len(features)), dtype=np.float32)
     for row, held in zip(matrix, rows["held"], strict=True):
         row[np.asarray(held, dtype=np.int64)] = 1
-    toxic = rows["toxic"].to_numpy(dtype=bool)
-    if toxic.all() or not toxic.any():
+    toxic, unlabelled = (matrix[rows[side].to_numpy(dtype=bool)] for side in ("toxic", "unlabelled"))
+    if not len(toxic) or not len(unlabelled):
         return Classifier(np.zeros(0, np.int64), np.zeros(0), -50.0)
-    return Classifier(features, *fit(matrix[toxic], matrix[~toxic], prior))
+    return Classifier(features, *fit(toxic, unlabelled, prior))
 
 
 def with_toxicity(documents: DataFrame, classifier: Classifier) -> DataFrame:
