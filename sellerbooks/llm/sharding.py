@@ -74,15 +74,17 @@ def range_number(column: Column, starts: list) -> Column:
 
 
 def curve_shards(documents: DataFrame, shards: int) -> DataFrame:
-    """All documents with ``size``, ``cell`` (curve position), ``shard`` and ``slot``.
+    """All documents with ``size``, ``text_crc32``, ``cell`` (curve position), ``shard`` and ``slot``.
 
     Shards are runs of the curve with the same number of rows, at most one apart. ``slot`` is the
     row's place in its shard, from 0 without gaps. Inside a cell the order is that of a hash of the
-    id. ``size`` is the text's UTF-8 bytes plus 1. Null languages, sources and texts (of size 1)
+    id. ``size`` is the text's UTF-8 bytes plus 1; the
+    checksum is taken before the shuffle, so that a manifest of shards moves no text. Null languages, sources and texts (of size 1)
     lie in the first range of their dimension; repeated rows get slots of their own. An empty
     table gives an empty one.
     """
     sized = documents.select(*COLUMNS).withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1)
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
     doublings = F.floor(F.log2("size") * 2).cast("int")
     cells = [
         range_number(F.col("lang"), range_starts(documents, "lang")),
@@ -91,6 +93,7 @@ def curve_shards(documents: DataFrame, shards: int) -> DataFrame:
     ]
     rows = sized.select(
         "*",
+        checksum.alias("text_crc32"),
         curve_index(cells).alias("cell"),
         F.xxhash64(F.lit("shard"), "doc_id").alias("shard_key"),
         F.lit(1).cast("long").alias("one"),
@@ -110,7 +113,7 @@ def curve_shards(documents: DataFrame, shards: int) -> DataFrame:
         placed.withColumn("rank", rank)
         .withColumn("shard", F.expr(f"cast(rank * {shards} div total as int)"))
         .withColumn("slot", F.expr(f"rank - (shard * total + {shards - 1}) div {shards}"))
-        .select(*COLUMNS, "size", "cell", "shard", "slot")
+        .select(*COLUMNS, "size", "text_crc32", "cell", "shard", "slot")
     )
 
 
@@ -129,7 +132,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return curve_shards(read_documents(spark, folder), 8).select(
         "doc_id",
         "size",
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",
