@@ -31,8 +31,9 @@ TREES = 16
 DEEPEST = 8
 #: Signatures agree in at least this share for a pair to be worth an exact comparison.
 LIKELY = 0.5
-#: Texts of one node or cluster that a task compares with as many others.
-BLOCK = 96
+#: Texts of one node, or of one cluster, that a task compares with as many others. Signatures are short.
+NODE_BLOCK = 512
+CLUSTER_BLOCK = 96
 
 _WORD_BASE = 0x2545F4914F6CDD1D
 
@@ -94,15 +95,15 @@ def signatures(frames: Iterator[pd.DataFrame], depth: int) -> Iterator[pd.DataFr
         )
 
 
-def in_blocks(members: DataFrame, group: str, member: str) -> DataFrame:
+def in_blocks(members: DataFrame, group: str, size: int) -> DataFrame:
     """Members of groups of two or more, dealt out so that every two meet in one (group, ``low``, ``high``).
 
-    A group of more than ``BLOCK`` members is cut into blocks by hash, and each pair of blocks is a task's
+    A group of more than ``size`` members is cut into blocks by hash, and each pair of blocks is a task's
     work. ``block`` is the member's own.
     """
     sizes = members.groupBy(group).agg(F.count("*").alias("members")).where("members > 1")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64(F.lit("block"), member), F.col("blocks")).cast("int")
+    blocks = F.ceil(F.col("members") / size).cast("int")
+    own = F.pmod(F.xxhash64(F.lit("block"), "text_id"), F.col("blocks")).cast("int")
     return (
         members.join(sizes, group)
         .withColumn("blocks", blocks)
@@ -140,7 +141,10 @@ def group_numbers(frame: pd.DataFrame, group: str) -> np.ndarray:
 
 
 def likely_links(frame: pd.DataFrame) -> pd.DataFrame:
-    """Links each text to the smallest one that it reaches over similar signatures in its node."""
+    """Links that connect the texts of a node which reach each other over similar signatures.
+
+    A pair of blocks adds only what connects texts that their own blocks leave apart.
+    """
     number = group_numbers(frame, "node")
     signature = np.frombuffer(b"".join(frame["signature"]), dtype=np.uint8).reshape(len(frame), -1)
     ones, others = [], []
@@ -152,10 +156,14 @@ def likely_links(frame: pd.DataFrame) -> pd.DataFrame:
         ones.append(at[alike])
         others.append(at[alike] + step)
     none = np.zeros(0, dtype=np.int64)
-    root = smallest_linked(np.concatenate([none, *ones]), np.concatenate([none, *others]), len(frame))
+    one, other = np.concatenate([none, *ones]), np.concatenate([none, *others])
+    block = frame["block"].to_numpy()
+    known = (frame["low"] != frame["high"]).to_numpy()[one] & (block[one] == block[other])
+    apart = smallest_linked(one[known], other[known], len(frame))
+    root = smallest_linked(one, other, len(frame))
+    new = np.flatnonzero((apart == np.arange(len(frame))) & (root != apart))
     ids = frame["text_id"].to_numpy()
-    links = pd.DataFrame({"a": ids, "b": ids[root]})
-    return links[links["a"] != links["b"]].drop_duplicates()
+    return pd.DataFrame({"a": ids[new], "b": ids[root[new]]}).drop_duplicates()
 
 
 def common_grams(sets: list[np.ndarray]) -> np.ndarray:
@@ -177,7 +185,10 @@ def common_grams(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def exact_links(frame: pd.DataFrame) -> pd.DataFrame:
-    """For each text, how many documents of its cluster's block are similar, and the smallest text it reaches."""
+    """For each text, how many documents of the other block are similar, and a smaller text it is connected to.
+
+    As with likely links, a pair of blocks names only connections that their own blocks don't have.
+    """
     number = group_numbers(frame, "cluster")
     found = []
     for rows in np.split(np.arange(len(frame)), np.flatnonzero(np.diff(number)) + 1):
@@ -187,12 +198,14 @@ def exact_links(frame: pd.DataFrame) -> pd.DataFrame:
         similar = common >= SIMILARITY * (sizes[:, None] + sizes[None, :] - common) - 1e-6
         np.fill_diagonal(similar, False)
         block = part["block"].to_numpy()
+        known = np.zeros_like(similar)
         if part["low"].iloc[0] != part["high"].iloc[0]:
-            similar &= block[:, None] != block[None, :]
-        one, other = np.nonzero(similar)
-        ids = part["text_id"].to_numpy()
-        root = ids[smallest_linked(one, other, len(rows))]
-        found.append(pd.DataFrame({"text_id": ids, "links": similar @ part["copies"].to_numpy(), "root": root}))
+            known = similar & (block[:, None] == block[None, :])
+        apart = smallest_linked(*np.nonzero(known), len(rows))
+        root = smallest_linked(*np.nonzero(similar), len(rows))
+        ids, alone = part["text_id"].to_numpy(), np.arange(len(rows))
+        links = (similar & ~known) @ part["copies"].to_numpy()
+        found.append(pd.DataFrame({"text_id": ids, "links": links, "root": ids[np.where(apart == alone, root, alone)]}))
     return pd.concat(found, ignore_index=True)
 
 
@@ -227,7 +240,7 @@ def near_copies(documents: DataFrame) -> DataFrame:
         .withColumnRenamed("doc_id", "text_id")
     )
 
-    nodes = in_blocks(signed_nodes(distinct), "node", "text_id")
+    nodes = in_blocks(signed_nodes(distinct), "node", NODE_BLOCK)
     with_signature = nodes.join(distinct.select("text_id", "signature"), "text_id")
     likely = compared(with_signature, "node", likely_links, "a long, b long")
     clusters = component_labels(likely).select(F.col("node").alias("text_id"), F.col("label").alias("cluster"))
@@ -241,7 +254,7 @@ def near_copies(documents: DataFrame) -> DataFrame:
         .mapInPandas(gram_sets, "text_id long, cluster long, copies long, grams array<long>")
     )
     exact = written(
-        compared(in_blocks(grams, "cluster", "text_id"), "cluster", exact_links, "text_id long, links long, root long")
+        compared(in_blocks(grams, "cluster", CLUSTER_BLOCK), "cluster", exact_links, "text_id long, links long, root long")
     )
     classes = component_labels(exact.select(F.col("text_id").alias("a"), F.col("root").alias("b")))
     links = exact.groupBy("text_id").agg(F.sum("links").alias("links"))
