@@ -49,7 +49,8 @@ def with_default(text: Column, default: str = "") -> Column:
 
 
 def fixed_width(text: Column, width: int, align: str = "right") -> Column:
-    """Pad (or cut) text to exactly ``width`` characters."""
+    """Pad text to ``width`` characters; longer text stays whole."""
+    width = F.greatest(F.length(text), F.lit(width))
     return F.lpad(text, width, " ") if align == "right" else F.rpad(text, width, " ")
 
 

@@ -9,6 +9,7 @@ busiest SKU, so a rerun over the same input gives the same rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -209,9 +210,12 @@ def inventory_missing_cost(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sku_cost_history(spark: SparkSession, root: str, sku: str | None = None) -> DataFrame:
-    """Every cost version of one SKU."""
-    b = Books(spark, root)
-    return profit.sku_cost_history(b.costs, _sku(b, sku))
+    """Every cost version of one SKU, by default the one with the most versions (ties: smallest SKU)."""
+    costs = Books(spark, root).costs
+    if sku is None:
+        row = costs.groupBy("sku").count().orderBy(F.desc("count"), "sku").first()
+        sku = row["sku"] if row else None
+    return profit.sku_cost_history(costs, sku)
 
 
 def sku_order_lines(spark: SparkSession, root: str, sku: str | None = None) -> DataFrame:
@@ -511,11 +515,17 @@ def sku_sales_clusters(spark: SparkSession, root: str, k: int = 6) -> DataFrame:
     return models.sku_sales_segments(Books(spark, root).sku_orders, k)
 
 
-def export_report(spark: SparkSession, root: str, layout: str = "fixed") -> DataFrame:
-    """The monthly profit and loss as formatted text lines (fixed-width or HTML)."""
-    report = monthly_pl(spark, root)
-    formats = {c: "usd" for c in ("product_sales", "selling_fees", "cogs", "expenses", "sga", "net_income")}
-    return export.export_report(report, formats, layout, order_by=["year", "month"])
+def export_report(spark: SparkSession, root: str, layout: str = "fixed",
+                  report: Callable[[SparkSession, str], DataFrame] = monthly_pl,
+                  order_by: list[str] | None = None) -> DataFrame:
+    """Any report as formatted text lines (fixed-width or HTML), money as dollars.
+
+    ``report`` is a job of this module, by default the monthly profit and loss.
+    Lines come in the order of ``order_by``, by default the report's first two columns.
+    """
+    rows = report(spark, root)
+    money = [f.name for f in rows.schema.fields if f.dataType.typeName() == "decimal" and f.dataType.scale == 2]
+    return export.export_report(rows, dict.fromkeys(money, "usd"), layout, order_by=order_by or rows.columns[:2])
 
 
 # ------------------------------------------------------------------ audits

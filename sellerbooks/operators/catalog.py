@@ -141,7 +141,7 @@ def sku_audit_stamps(lines: DataFrame, user: str = "loader") -> DataFrame:
     prev = F.lag(values).over(w)
     marked = rows.withColumn("changed", prev.isNotNull() & ~values.eqNullSafe(prev))
     first = F.min_by("load_time", F.struct("file_name", "line_no"))
-    last_change = F.max(F.when(F.col("changed"), F.col("load_time")))
+    last_change = F.max_by("load_time", F.when(F.col("changed"), F.struct("file_name", "line_no")))
     out = marked.groupBy("sku").agg(first.alias("created"), last_change.alias("changed_at"))
     return out.select(
         "sku", F.lit(user).alias("creation_user"), F.col("created").alias("creation_date"),

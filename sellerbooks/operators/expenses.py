@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 MONEY = T.DecimalType(13, 2)
 SALARY_FLOOR = -4000  # salaries below this are entry mistakes
-DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 # Expense types counted as overhead (SG&A) in the P&L and tax reports.
 SGA_TYPES = ("salary", "rent")

@@ -18,7 +18,7 @@ WITH cleaned AS (
 )
 SELECT sku, 'loader' AS creation_user, min(CASE WHEN n = 1 THEN load_ts END) AS creation_date,
        'loader' AS latest_user,
-       coalesce(max(CASE WHEN n > 1 AND (v IS DISTINCT FROM pv OR t IS DISTINCT FROM pt OR d IS DISTINCT FROM pd)
-                         THEN load_ts END),
+       coalesce(arg_max(load_ts, n) FILTER (n > 1 AND (v IS DISTINCT FROM pv OR t IS DISTINCT FROM pt
+                                                        OR d IS DISTINCT FROM pd)),
                 min(CASE WHEN n = 1 THEN load_ts END)) AS latest_update
 FROM seq GROUP BY sku

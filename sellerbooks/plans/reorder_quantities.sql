@@ -8,9 +8,10 @@ WITH u AS (
   FROM inbound_items i JOIN inbound_load s ON i.inbound_shipment_id = s.ext_shipment_id
   WHERE s.condition_name NOT IN ('CLOSED', 'CANCELLED', 'DELETED') GROUP BY i.sku
 ), j AS (
-  SELECT u.sku, u.units, coalesce(h.on_hand, 0) AS on_hand, coalesce(ib.inbound, 0) AS inbound,
+  SELECT coalesce(u.sku, h.sku) AS sku, coalesce(u.units, 0) AS units, coalesce(h.on_hand, 0) AS on_hand, coalesce(ib.inbound, 0) AS inbound,
          CASE WHEN p.pack_size >= 1 THEN p.pack_size ELSE 1 END AS pack
-  FROM u LEFT JOIN h ON u.sku = h.sku LEFT JOIN ib ON u.sku = ib.sku LEFT JOIN case_pack_upsert p ON u.sku = p.sku
+  FROM u FULL JOIN h ON u.sku = h.sku LEFT JOIN ib ON coalesce(u.sku, h.sku) = ib.sku
+  LEFT JOIN case_pack_upsert p ON coalesce(u.sku, h.sku) = p.sku
 ), n AS (SELECT *, units * 7 * 12 - 180 * (on_hand + inbound) AS need180 FROM j)
 SELECT sku, units * 7.0 / 180 AS velocity, on_hand::BIGINT AS on_hand, inbound::BIGINT AS inbound,
        pack::BIGINT AS pack, (CAST(ceil(need180 / (180.0 * pack)) AS BIGINT) * pack)::BIGINT AS reorder_units

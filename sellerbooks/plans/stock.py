@@ -127,8 +127,9 @@ def reorder_quantities(sku_orders: DataFrame, inventory: DataFrame, shipments: D
     inbound = (items.join(open_ships, "inbound_shipment_id", "left_semi")
                .groupBy("sku").agg(F.sum(gap).cast("bigint").alias("inbound")))
     pack = packs.select("sku", F.when(F.col("pack_size") >= 1, F.col("pack_size")).alias("pack"))
-    rows = (units.join(on_hand, "sku", "left").join(inbound, "sku", "left").join(pack, "sku", "left")
-            .select("sku", "units", F.coalesce("on_hand", F.lit(0)).cast("bigint").alias("on_hand"),
+    # Stock below 0 is a need even without sales.
+    rows = (units.join(on_hand, "sku", "full").join(inbound, "sku", "left").join(pack, "sku", "left")
+            .select("sku", F.coalesce("units", F.lit(0)).alias("units"), F.coalesce("on_hand", F.lit(0)).cast("bigint").alias("on_hand"),
                     F.coalesce("inbound", F.lit(0)).cast("bigint").alias("inbound"),
                     F.coalesce("pack", F.lit(1)).cast("bigint").alias("pack")))
     need_scaled = (F.col("units") * F.lit(7 * target_weeks)
