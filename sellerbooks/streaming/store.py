@@ -3,8 +3,10 @@
 A stream keeps its state in tables, not in Spark's state store.  Every
 micro-batch writes the rows it changes into its own folder
 ``<table>/batch_id=<n>/attempt=<uuid>`` and, after all of its tables are
-written, appends one record ``(batch_id, attempt)`` to the stream's commit log.
-Readers see only committed attempts, so
+written, appends one record to the store's commit log.  ``batch_id`` counts the
+store's own batches; the record also names the stream and the stream's batch
+number, so a second stream, or one that starts over with a new checkpoint,
+goes on where the store is.  Readers see only committed attempts, so
 
 * a batch becomes visible in all of its tables at once;
 * a batch that crashed half-way leaves folders nobody reads, and its replay
@@ -21,6 +23,7 @@ from __future__ import annotations
 
 import uuid
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -30,11 +33,20 @@ from pyspark.sql import types as T
 COMMIT_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("attempt", T.StringType()),
+    T.StructField("source", T.StringType()),
 ])
 
 DELETED = "_deleted"
 
 
+class Attempt(NamedTuple):
+    """One try at writing a batch: its number in the store, its own folder name, and what it applies."""
+
+    batch_id: int
+    attempt: str
+    source: str
+
+
 class BatchStore:
     """The tables and commit log of one streaming job under ``root``."""
 
@@ -47,36 +59,43 @@ class BatchStore:
         return f"{self.root}/_commits"
 
     def commits(self) -> DataFrame:
-        """One committed attempt per batch (the smallest, should a batch have committed twice)."""
+        """One committed attempt per stream batch (the smallest, should one have committed twice)."""
         try:
             log = self.spark.read.schema(COMMIT_SCHEMA).json(self._commits_path())
         except AnalysisException:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
-        return log.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-
-    def is_committed(self, batch_id: int) -> bool:
-        return self.commits().filter(F.col("batch_id") == batch_id).limit(1).count() > 0
-
-    def new_attempt(self) -> str:
-        return uuid.uuid4().hex
+        return log.groupBy("source").agg(F.min(F.struct("attempt", "batch_id")).alias("c")).select("c.*", "source")
+
+    def begin(self, stream: str | None, number: int) -> Attempt | None:
+        """A new batch for batch ``number`` of ``stream``, or None if that one is committed already."""
+        source = f"{stream or ''}/{number}"
+        seen = self.commits().agg(F.max("batch_id").alias("last"),
+                                  F.max(F.col("source") == source).alias("committed")).first()
+        if seen["committed"]:
+            return None
+        return Attempt(0 if seen["last"] is None else seen["last"] + 1, uuid.uuid4().hex, source)
 
-    def commit(self, batch_id: int, attempt: str) -> None:
-        rec = self.spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA)
+    def commit(self, batch: Attempt) -> None:
+        rec = self.spark.createDataFrame([tuple(batch)], COMMIT_SCHEMA)
         rec.coalesce(1).write.mode("append").json(self._commits_path())
 
     # ------------------------------------------------------------ tables
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def write(self, table: str, df: DataFrame, batch_id: int, attempt: str,
+    def write(self, table: str, df: DataFrame, batch: Attempt,
               partition_by: list[str] | None = None) -> None:
         """Write one batch's rows of ``table`` into the batch's own attempt folder."""
-        target = f"{self.path(table)}/batch_id={batch_id}/attempt={attempt}"
+        target = f"{self.path(table)}/batch_id={batch.batch_id}/attempt={batch.attempt}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
 
+    def written(self, table: str, schema: T.StructType, batch: Attempt) -> DataFrame:
+        """The rows of ``table`` that an uncommitted batch has written."""
+        return self.spark.read.schema(schema).parquet(f"{self.path(table)}/batch_id={batch.batch_id}/attempt={batch.attempt}")
+
     def versions(self, table: str, schema: T.StructType) -> DataFrame:
         """All committed rows of ``table`` with their ``batch_id``."""
         full = T.StructType(list(schema.fields) + [
@@ -86,7 +105,7 @@ class BatchStore:
                     .parquet(self.path(table)))
         except AnalysisException:
             return self.spark.createDataFrame([], full)
-        committed = data.join(F.broadcast(self.commits()), ["batch_id", "attempt"], "left_semi")
+        committed = data.join(self.commits(), ["batch_id", "attempt"], "left_semi")
         since = self.latest_snapshot(table)
         if since is not None:
             # Folders older than the newest full snapshot are never read again.
@@ -103,7 +122,7 @@ class BatchStore:
             log = self.spark.read.schema(COMMIT_SCHEMA).json(self._snapshots_path(table))
         except AnalysisException:
             return None
-        row = log.join(F.broadcast(self.commits()), ["batch_id", "attempt"], "left_semi").agg(
+        row = log.join(self.commits(), ["batch_id", "attempt"], "left_semi").agg(
             F.max("batch_id").alias("b")).first()
         return row["b"] if row else None
 
@@ -126,20 +145,20 @@ class BatchStore:
         return out
 
     def write_keyed(self, table: str, rows: DataFrame, schema: T.StructType, key: list[str],
-                    batch_id: int, attempt: str, snapshot_every: int = 0) -> None:
+                    batch: Attempt, snapshot_every: int = 0) -> None:
         """Write a batch's rows of a keyed table; every ``snapshot_every`` batches write the whole table.
 
         A snapshot holds every live key, so readers skip all older folders.
         """
-        if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
-            full = self.current(table, schema, key, rows, batch_id)
+        if snapshot_every and batch.batch_id > 0 and batch.batch_id % snapshot_every == 0:
+            full = self.current(table, schema, key, rows, batch.batch_id)
             if DELETED in schema.fieldNames():
                 full = full.withColumn(DELETED, F.lit(False))
-            self.write(table, full.select(*schema.fieldNames()), batch_id, attempt)
-            rec = self.spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA)
+            self.write(table, full.select(*schema.fieldNames()), batch)
+            rec = self.spark.createDataFrame([tuple(batch)], COMMIT_SCHEMA)
             rec.coalesce(1).write.mode("append").json(self._snapshots_path(table))
         else:
-            self.write(table, rows.select(*schema.fieldNames()), batch_id, attempt)
+            self.write(table, rows.select(*schema.fieldNames()), batch)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, key: list[str], how: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sellerbooks import jobs
 from sellerbooks.operators import catalog, expenses
 from sellerbooks.plans import export, stock
-from sellerbooks.streaming.jobs import _landed
+from sellerbooks.streaming.jobs import landed_pulls
 
 
 def test_times_must_be_real_and_exact(spark):
@@ -53,4 +53,4 @@ def test_stock_below_zero_is_reordered_without_sales(spark):
 
 
 def test_a_feed_that_has_not_landed_is_empty(spark, tmp_path):
-    assert _landed(spark, str(tmp_path), "fee_events").agg(F.count("*")).first()[0] == 0
+    assert landed_pulls(spark, str(tmp_path), "fee_events", [1]).agg(F.count("*")).first()[0] == 0

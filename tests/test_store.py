@@ -12,14 +12,14 @@ SCHEMA = keyed_schema(T.StructType([T.StructField("k", T.StringType()), T.Struct
 
 
 def apply(store, spark, batch_id, rows, touched, snapshot_every, commit=True):
-    if store.is_committed(batch_id):
+    batch = store.begin("stream", batch_id)
+    if batch is None:
         return
-    attempt = store.new_attempt()
     df = spark.createDataFrame(rows, "k string, v long")
     keys = spark.createDataFrame([(k,) for k in touched], "k string")
-    store.write_keyed("t", with_tombstones(df, keys, ["k"], SCHEMA), SCHEMA, ["k"], batch_id, attempt, snapshot_every)
+    store.write_keyed("t", with_tombstones(df, keys, ["k"], SCHEMA), SCHEMA, ["k"], batch, snapshot_every)
     if commit:
-        store.commit(batch_id, attempt)
+        store.commit(batch)
 
 
 def state(store):
