@@ -23,15 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sellerbooks.functions.timecols import midnight
-from sellerbooks.operators.broadcast import BROADCAST_ROWS, broadcast_bounded
 from sellerbooks.operators.catalog import file_load_date
 
 COST = T.DecimalType(13, 2)
 EPOCH = "1970-01-01"
 
-# Largest cost table broadcast to the fact side of a cost join.
-COST_BROADCAST_ROWS = BROADCAST_ROWS
-
 
 def parse_cost_lines(lines: DataFrame) -> DataFrame:
     """Classify cost-file lines: ``sku,cost[,start_date]``.
@@ -132,8 +128,7 @@ def apply_cost_changes(costs: DataFrame, changes: DataFrame, skus: DataFrame,
 
 
 def join_effective_cost(facts: DataFrame, costs: DataFrame, ts: str = "order_datetime",
-                        how: str = "inner", boundary: str = "strict",
-                        broadcast_rows: int | None = COST_BROADCAST_ROWS) -> DataFrame:
+                        how: str = "inner", boundary: str = "strict") -> DataFrame:
     """Attach the cost version in force at ``facts[ts]`` (same SKU).
 
     ``strict``: the version's start date, read as midnight, is before ``ts``
@@ -145,8 +140,6 @@ def join_effective_cost(facts: DataFrame, costs: DataFrame, ts: str = "order_dat
     """
     c = costs.select(F.col("sku").alias("_c_sku"), F.col("cost"),
                      F.col("start_date").alias("_c_start"), F.col("end_date").alias("_c_end"))
-    if broadcast_rows is not None:
-        c = broadcast_bounded(c, broadcast_rows)
     t = F.col(ts)
     if boundary == "strict":
         in_force = (midnight("_c_start") < t) & (F.col("_c_end").isNull() | (midnight("_c_end") > t))

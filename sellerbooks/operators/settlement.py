@@ -13,15 +13,15 @@ one row per (group, order, type, SKU) (:func:`compact_ledger`).
 Scale notes
 -----------
 * Current headers are one row per group: an aggregate of the small header
-  table, broadcast to the event scans once its row count is checked.
-* Duplicate removal and compaction share one shuffle: events are hash
-  partitioned on ``(group_id, order_id)`` once; the copy key and the
+  table, which Spark broadcasts to the event scans while it is small.
+* Bucket sums are computed per item with higher-order functions over the
+  component arrays (``filter`` + ``aggregate``), inside the scan's projection,
+  so only flat lines are shuffled, and of those only the buckets a report uses.
+* Duplicate removal and compaction share that one shuffle: lines are hash
+  partitioned on ``(group_id, source_order_id)``; the copy key and the
   compaction key both contain those columns, so neither aggregate adds an
   exchange.  The partition key is fine grained, so a hot SKU or a large group
   does not concentrate in one task.
-* Bucket sums are computed per item with higher-order functions over the
-  component arrays (``filter`` + ``aggregate``), inside the scan's projection,
-  with no explode-and-regroup shuffle.
 """
 
 from __future__ import annotations
@@ -32,9 +32,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sellerbooks.functions.money import BUCKETS, MONEY
+from sellerbooks.functions.money import BUCKETS, MONEY, add
 from sellerbooks.functions.timecols import local_time, utc_instant
-from sellerbooks.operators.broadcast import broadcast_bounded
 
 LINE_MONEY = T.DecimalType(23, 2)
 
@@ -81,16 +80,12 @@ def current_headers(groups: DataFrame) -> DataFrame:
 
 
 def current_pulls(groups: DataFrame) -> DataFrame:
-    """``group_id, pull_id, currency_code, group_start, source_name`` of each group's current pull.
-
-    One row per group: it is broadcast to the event scans after its size is
-    checked, so the events are never shuffled to find their pull.
-    """
-    return broadcast_bounded(current_headers(groups).select(
+    """``group_id, pull_id, currency_code, group_start, source_name`` of each group's current pull."""
+    return current_headers(groups).select(
         "group_id", "pull_id",
         F.col("original_total.currency").alias("currency_code"),
         "group_start", "source_name", "processing_status",
-    ), keep=False)
+    )
 
 
 def settlement_groups_current(groups: DataFrame, zone: str = "UTC") -> DataFrame:
@@ -177,8 +172,7 @@ def settlement_window(groups: DataFrame, as_of: datetime, end: datetime | None =
 def events_of_current_pulls(events: DataFrame, pulls: DataFrame) -> DataFrame:
     """Event rows of current pulls, each landed page row once, with the group currency.
 
-    Rows are hash partitioned on ``(group_id, order_id)``; the copy key and
-    the ledger key both refine it, so later aggregates reuse this shuffle.
+    Rows are hash partitioned on ``(group_id, order_id)``, which the copy key refines.
     """
     cur = pulls.select("group_id", "pull_id", "currency_code")
     joined = events.join(cur, ["group_id", "pull_id"], "inner")
@@ -194,56 +188,49 @@ def adjustments_of_current_pulls(adjustments: DataFrame, pulls: DataFrame) -> Da
 
 # ---------------------------------------------------------------- classification
 
-def _bucket_sum(components: Column, pick) -> Column:
-    """Sum of ``amount`` over the components that ``pick`` selects; nulls count 0."""
-    chosen = F.filter(components, pick)
+def _bucket_sum(components: Column, pick=None) -> Column:
+    """Sum of ``amount`` over the components that ``pick`` selects, or all; nulls count 0."""
+    chosen = components if pick is None else F.filter(components, pick)
     return F.aggregate(
         chosen, line_zero(),
         lambda acc, c: (acc + F.coalesce(c["amount"], F.lit(0).cast(MONEY))).cast(LINE_MONEY))
 
 
-def _fee_bucket(fee: Column, is_order: Column) -> Column:
-    """Bucket name of one fee component."""
-    t = fee["fee_type"]
-    return (F.when(t.startswith("FBA"), "fba_fees")
-            .when(t == "Commission", "selling_fees")
-            .when(t == "ShippingChargeback", F.when(is_order, "other_fees").otherwise("fba_fees"))
-            .when(t == "RefundCommission", F.when(is_order, "other_fees").otherwise("selling_fees"))
-            .otherwise("other_fees"))
-
-
-def _charge_bucket(charge: Column, is_order: Column) -> Column:
-    """Bucket name of one charge component."""
-    t = charge["charge_type"]
-    expr = F.when(t == "ReturnShipping",
-                  F.when(is_order, "product_charges").otherwise("shipping_charges"))
-    for name, bucket in CHARGE_BUCKETS.items():
-        expr = expr.when(t == name, bucket)
-    return expr.otherwise("product_charges")
-
-
 def item_buckets(item: Column, list_kind: Column) -> dict[str, Column]:
-    """The eleven money buckets of one settlement item, as ``decimal(23,2)``."""
+    """The eleven money buckets of one settlement item, as ``decimal(23,2)``.
+
+    Every component falls into one bucket.  Each bucket tests only for its own
+    types, as the tests run once per component and bucket.
+    """
     is_order = list_kind == F.lit(ORDER_LIST)
+    not_order = ~F.coalesce(is_order, F.lit(False))
     is_chargeback = list_kind == F.lit(CHARGEBACK_LIST)
     fees, charges = item["fees"], item["charges"]
-    # Spark reads a two-argument lambda as (element, index), so each bucket's
-    # predicate is built by a one-argument closure.
-    def charge_is(bucket: str):
-        return lambda c: _charge_bucket(c, is_order) == F.lit(bucket)
-
-    def fee_is(bucket: str):
-        return lambda c: _fee_bucket(c, is_order) == F.lit(bucket)
-
-    out: dict[str, Column] = {}
-    for bucket in ("product_charges", "product_charges_tax", "shipping_charges",
-                   "shipping_charges_tax", "giftwrap_charges", "giftwrap_charges_tax"):
-        out[bucket] = _bucket_sum(charges, charge_is(bucket))
-    withheld = _bucket_sum(item["taxes_withheld"], lambda c: F.lit(True))
+
+    def charge_is(name: str):
+        return lambda c: c["charge_type"] == name
+
+    def product_charge(c: Column) -> Column:
+        kind = c["charge_type"]
+        elsewhere = kind.isin([t for t in CHARGE_BUCKETS if t != "Principal"]) | ((kind == "ReturnShipping") & not_order)
+        return ~F.coalesce(elsewhere, F.lit(False))
+
+    def fba_fee(c: Column) -> Column:
+        return c["fee_type"].startswith("FBA") | ((c["fee_type"] == "ShippingChargeback") & not_order)
+
+    def selling_fee(c: Column) -> Column:
+        return (c["fee_type"] == "Commission") | ((c["fee_type"] == "RefundCommission") & not_order)
+
+    out = {bucket: _bucket_sum(charges, charge_is(name)) for name, bucket in CHARGE_BUCKETS.items()}
+    out["product_charges"] = _bucket_sum(charges, product_charge)
+    out["shipping_charges"] = _bucket_sum(
+        charges, lambda c: (c["charge_type"] == "ShippingCharge") | ((c["charge_type"] == "ReturnShipping") & not_order))
+    withheld = _bucket_sum(item["taxes_withheld"])
     out["marketplace_facilitator_tax"] = F.when(is_chargeback, line_zero()).otherwise(withheld)
-    out["promotional_rebates"] = _bucket_sum(item["promotions"], lambda c: F.lit(True))
-    for bucket in ("selling_fees", "fba_fees", "other_fees"):
-        out[bucket] = _bucket_sum(fees, fee_is(bucket))
+    out["promotional_rebates"] = _bucket_sum(item["promotions"])
+    out["selling_fees"] = _bucket_sum(fees, selling_fee)
+    out["fba_fees"] = _bucket_sum(fees, fba_fee)
+    out["other_fees"] = _bucket_sum(fees, lambda c: ~F.coalesce(selling_fee(c) | fba_fee(c), F.lit(False)))
     return {b: out[b] for b in BUCKETS}
 
 
@@ -255,7 +242,7 @@ def _with_total(buckets: dict[str, Column]) -> list[Column]:
 
 
 def event_lines(events_current: DataFrame) -> DataFrame:
-    """One line per item of each shipment, refund or chargeback event (before compaction)."""
+    """One line per item of each shipment, refund or chargeback event row (before compaction)."""
     exploded = events_current.select(
         "group_id", "pull_id", "page_no", "pos", "currency_code",
         F.col("event_list").alias("list_kind"), "posted_date",
@@ -295,6 +282,17 @@ def adjustment_lines(adjustments_current: DataFrame) -> DataFrame:
     )
 
 
+def current_event_lines(events: DataFrame, pulls: DataFrame) -> DataFrame:
+    """The event lines of current pulls, each landed item once."""
+    cur = pulls.select("group_id", "pull_id", "currency_code")
+    lines = event_lines(events.join(cur, ["group_id", "pull_id"])).drop("total")
+    # Copies agree in every column.  With the texts among the keys, the rest are numbers, which hash aggregates hold.
+    once = (lines.repartition("group_id", "source_order_id")
+            .groupBy(*[c for c in lines.columns if c not in BUCKETS])
+            .agg(*[F.first(b).alias(b) for b in BUCKETS]))
+    return once.withColumn("total", add(*BUCKETS).cast(LINE_MONEY))
+
+
 LINE_COLUMNS = [
     "group_id", "pull_id", "page_no", "pos", "list_kind", "event_type", "posted_date",
     "source_order_id", "marketplace", "sku", "quantity", "currency_code", *BUCKETS, "total",
@@ -304,7 +302,7 @@ LINE_COLUMNS = [
 def ledger_lines(groups: DataFrame, events: DataFrame, adjustments: DataFrame) -> DataFrame:
     """Classified lines of the current pulls, before compaction, in the ledger-line shape."""
     pulls = current_pulls(groups)
-    ev = event_lines(events_of_current_pulls(events, pulls))
+    ev = current_event_lines(events, pulls)
     adj = adjustment_lines(adjustments_of_current_pulls(adjustments, pulls))
     return ev.select(*LINE_COLUMNS).unionByName(adj.select(*LINE_COLUMNS))
 
@@ -371,20 +369,18 @@ def compact_ledger(lines: DataFrame, zone: str = "UTC") -> DataFrame:
     out = (lines.filter(F.col("sku").isNotNull())
            .groupBy(*LEDGER_KEY)
            .agg(first.alias("first"), F.sum("quantity").alias("quantity"),
-                F.max("currency_code").alias("currency_code"), *sums,
-                F.sum("total").cast(LINE_MONEY).alias("total")))
+                F.max("currency_code").alias("currency_code"), *sums))
     return out.select(
         "group_id", "event_type", "first.posted_dt", "source_order_id", "first.marketplace",
-        "sku", "quantity", "currency_code", *BUCKETS, "total")
+        "sku", "quantity", "currency_code", *BUCKETS, add(*BUCKETS).cast(LINE_MONEY).alias("total"))
 
 
 def settlement_ledger(groups: DataFrame, events: DataFrame, adjustments: DataFrame,
                       zone: str = "UTC") -> DataFrame:
     """The compacted money ledger of all current pulls, without groups that fail the currency check."""
     pulls = current_pulls(groups)
-    ev_cur = events_of_current_pulls(events, pulls)
     bad_groups = groups_with_foreign_currency(events, pulls)
-    ev = event_lines(ev_cur).select(*LINE_COLUMNS, "item_pos")
+    ev = current_event_lines(events, pulls).select(*LINE_COLUMNS, "item_pos")
     adj = adjustment_lines(adjustments_of_current_pulls(adjustments, pulls)).select(
         *LINE_COLUMNS, "item_pos")
     # Event lines are already partitioned on a prefix of the ledger key; they are

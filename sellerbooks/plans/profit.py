@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from sellerbooks.functions.money import FEE_COLUMNS, add
 from sellerbooks.functions.timecols import month_str, year_str
 from sellerbooks.operators.catalog import UNKNOWN
-from sellerbooks.operators.costs import COST_BROADCAST_ROWS, broadcast_bounded, join_effective_cost
+from sellerbooks.operators.costs import join_effective_cost
 from sellerbooks.operators.expenses import SGA_TYPES, type_is
 
 D = T.DecimalType
@@ -198,9 +198,7 @@ def vendor_monthly_pl(sku_orders: DataFrame, costs: DataFrame, catalog: DataFram
     vendor without deriving the placeholders from the ledger first.
     """
     lines = _with_month(costed_lines(sku_orders, costs))
-    # One row per SKU: broadcast once its size is checked, so the hot SKU meets no shuffle join.
-    vendors = broadcast_bounded(catalog.select("sku", "vendor_name"), COST_BROADCAST_ROWS)
-    lines = lines.join(vendors, "sku", "left").withColumn(
+    lines = lines.join(catalog.select("sku", "vendor_name"), "sku", "left").withColumn(
         "vendor_name", F.coalesce(F.col("vendor_name"), F.lit(UNKNOWN)))
     out = lines.groupBy("vendor_name", "year", "month").agg(
         F.count_distinct("sku").alias("sku_count"), *_margin_aggs(net_units=True, with_fba=True))

@@ -13,14 +13,12 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sellerbooks.functions.money import gross_sales, ratio
 from sellerbooks.functions.timecols import local_time, wall_clock, year_month
-from sellerbooks.operators.costs import COST_BROADCAST_ROWS, broadcast_bounded
 
 D = T.DecimalType
 
@@ -167,12 +165,8 @@ def fee_anomalies(sku_orders: DataFrame, tolerance: float = 0.03) -> DataFrame:
     """Order lines whose commission rate departs from the SKU's usual (lower median) rate."""
     rows = sku_orders.filter((F.col("type") == "Order") & (F.col("product_sales") > 0))
     rate = (-F.col("selling_fees")).cast("double") / F.col("product_sales").cast("double")
-    # The lines feed both the medians and the comparison: keep their four narrow columns once.
-    rows = rows.select("source_order_id", "sku", "order_datetime", rate.alias("rate")).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    rows = rows.select("source_order_id", "sku", "order_datetime", rate.alias("rate"))
     usual = lower_median_by_key(rows, "sku", "rate", "usual_rate")
-    # One usual rate per SKU: broadcast once its size is checked, so the hot SKU's lines are not shuffled.
-    usual = broadcast_bounded(usual, COST_BROADCAST_ROWS)
     return (rows.join(usual, "sku", "inner")
             .filter(F.abs(F.col("rate") - F.col("usual_rate")) > F.lit(tolerance))
             .select("source_order_id", "sku", "order_datetime", "rate", "usual_rate"))
