@@ -22,7 +22,7 @@ from sellerbooks.operators import inbound as inb
 from sellerbooks.operators import inventory as inv
 from sellerbooks.operators import orders as ordr
 from sellerbooks.operators import settlement as stl
-from sellerbooks.plans import audits, expense_reports, export, models, profit, sales, stock
+from sellerbooks.plans import audits, expense_reports, export, models, planning, profit, sales, stock
 from sellerbooks.plans.books import Books
 
 EVENT_TABLES = ("settlement_events", "adjustment_events", "fee_events", "ads_payments")
@@ -571,6 +571,26 @@ def duplicate_landings(spark: SparkSession, root: str) -> DataFrame:
 
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     """Warehouse rows breaking declared keys, references, not-null, length or sign rules."""
-    # Each table feeds several checks, so it is derived once.
-    b = Books(spark, root).keep("ledger", "inventory", "inbound_items", "skus", "costs", "expense_events")
+    b = Books(spark, root)
     return audits.constraint_violations(b.skus, b.costs, b.inventory, b.ledger, b.expense_events, b.inbound_items)
+
+
+# ------------------------------------------------------------------ planning
+
+def payout_calendar(spark: SparkSession, root: str, zone: str = "UTC", period_days: int = 14,
+                    transfer_days: int = 2) -> DataFrame:
+    """Expected and received fund transfers per settlement group."""
+    return planning.payout_calendar(Books(spark, root, zone).groups, period_days, transfer_days)
+
+
+def reimbursement_claims(spark: SparkSession, root: str) -> DataFrame:
+    """Lost and damaged units per account and SKU that are not reimbursed yet."""
+    b = Books(spark, root)
+    return planning.reimbursement_claims(b["stock_adjustments"], b["event_groups"], b["adjustment_events"])
+
+
+def storage_fee_per_unit(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly storage fees per unit on hand, by account and SKU."""
+    b = Books(spark, root)
+    history = inv.inventory_change_history(b["supply_reports"])
+    return planning.storage_fee_per_unit(b["event_groups"], b.expense_events, history, b.ledger_lines)

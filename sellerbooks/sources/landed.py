@@ -129,6 +129,12 @@ STOCK_REPORTS = _fields(
     ("condition_name", T.StringType()), ("quantity", T.LongType()),
 )
 
+STOCK_ADJUSTMENTS = _fields(
+    ("adjustment_id", T.LongType()), ("adjusted_at", TS), ("source_name", T.StringType()),
+    ("seller_sku", T.StringType()), ("fnsku", T.StringType()), ("fulfillment_center", T.StringType()),
+    ("reason", T.StringType()), ("quantity", T.LongType()),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "event_groups": EVENT_GROUPS,
     "settlement_events": SETTLEMENT_EVENTS,
@@ -142,6 +148,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "cost_lines": TEXT_LINES,
     "expense_entries": EXPENSE_ENTRIES,
     "stock_reports": STOCK_REPORTS,
+    "stock_adjustments": STOCK_ADJUSTMENTS,
 }
 
 

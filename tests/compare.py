@@ -12,7 +12,7 @@ import duckdb
 LANDED_TABLES = [
     "event_groups", "settlement_events", "adjustment_events", "fee_events", "ads_payments",
     "supply_reports", "inbound_feed", "order_feed", "catalog_lines", "cost_lines",
-    "expense_entries", "stock_reports",
+    "expense_entries", "stock_reports", "stock_adjustments",
 ]
 
 
