@@ -11,7 +11,6 @@ from __future__ import annotations
 from datetime import datetime
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,16 +38,6 @@ class Books:
     def __getitem__(self, name: str) -> DataFrame:
         return self.landed[name]
 
-    def keep(self, *names: str) -> "Books":
-        """Persist the named derived tables (memory, then disk), in order, for jobs that read them often.
-
-        Later tables built from them reuse the kept rows; a lost executor's
-        blocks are recomputed from the plan.
-        """
-        for name in names:
-            self.__dict__[name] = getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK)
-        return self
-
     # -------------------------------------------------------- settlement
     @cached_property
     def ledger(self) -> DataFrame:
