@@ -29,3 +29,14 @@ def test_settlement_scan_prunes_columns(spark, sf001):
     plan = plan_of(jobs.top_sales_days(spark, sf001))
     scan = [line for line in plan.splitlines() if "settlement_events" in line and "ReadSchema" in line]
     assert scan and "seller_order_id" not in scan[0]
+
+
+def test_order_reports_read_only_the_item_fields_they_use(spark, sf001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 5000)
+    try:
+        for job, unused in ((jobs.order_states, "order_item_id"), (jobs.fulfilment_channel_mix, "order_item_id"),
+                            (jobs.order_pull, "title")):
+            read = [x.split("ReadSchema")[1] for x in plan_of(job(spark, sf001)).splitlines() if "ReadSchema" in x]
+            assert read and all("quantity_ordered" in x and unused not in x for x in read)
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
