@@ -405,7 +405,7 @@ def settlement_expense_events(groups: DataFrame, adjustments: DataFrame, fees: D
     """Marketplace expense events of each group's current pull.
 
     Item-less adjustments by (group, time, type); service fee components by
-    (group, group start, fee type); advertising invoices by (group, time) as
+    (group, group start, fee type); advertising invoices by (group, local time) as
     type ``Advertising`` with the sorted distinct invoice ids as description.
     The union is summed again per (group, time, type).
     """
@@ -419,7 +419,7 @@ def settlement_expense_events(groups: DataFrame, adjustments: DataFrame, fees: D
            .groupBy("group_id", "posted_date", "adjustment_type")
            .agg(F.sum(F.coalesce("amount", zero)).alias("total"),
                 F.max("currency_code").alias("currency_code"))
-           .select(F.col("group_id").alias("feg_id"), F.col("posted_date").alias("at"),
+           .select(F.col("group_id").alias("feg_id"), local_time("posted_date", zone).alias("expense_dt"),
                    F.col("adjustment_type").alias("type"),
                    F.col("adjustment_type").alias("description"), "total", "currency_code"))
 
@@ -429,20 +429,20 @@ def settlement_expense_events(groups: DataFrame, adjustments: DataFrame, fees: D
            .groupBy("group_id", "group_start", F.col("f.fee_type").alias("fee_type"))
            .agg(F.sum(F.coalesce("f.amount", zero)).alias("total"),
                 F.max("currency_code").alias("currency_code"))
-           .select(F.col("group_id").alias("feg_id"), F.col("group_start").alias("at"),
+           .select(F.col("group_id").alias("feg_id"), local_time("group_start", zone).alias("expense_dt"),
                    F.col("fee_type").alias("type"), F.col("fee_type").alias("description"),
                    "total", "currency_code"))
 
     adv = (ads.join(cur, ["group_id", "pull_id"], "inner")
            .dropDuplicates(["pull_id", "page_no", "pos"])
-           .groupBy("group_id", "posted_date")
+           .groupBy("group_id", local_time("posted_date", zone).alias("expense_dt"))
            .agg(F.sum(F.coalesce("transaction_value", zero)).alias("total"),
                 F.array_join(F.array_sort(F.collect_set("invoice_id")), ", ").alias("description"),
                 F.max("currency_code").alias("currency_code"))
-           .select(F.col("group_id").alias("feg_id"), F.col("posted_date").alias("at"),
+           .select(F.col("group_id").alias("feg_id"), "expense_dt",
                    F.lit("Advertising").alias("type"), "description", "total", "currency_code"))
 
-    union = adj.unionByName(fee).unionByName(adv).withColumn("expense_dt", local_time("at", zone))
+    union = adj.unionByName(fee).unionByName(adv)
     return (union.groupBy("feg_id", "expense_dt", "type")
             .agg(F.max("description").alias("description"),
                  F.sum("total").cast(LINE_MONEY).alias("total"),

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from sellerbooks import jobs
 from sellerbooks.operators import catalog, expenses
+from sellerbooks.operators.settlement import settlement_expense_events
 from sellerbooks.plans import export, stock
+from sellerbooks.sources.landed import SCHEMAS
 from sellerbooks.streaming.jobs import landed_pulls
 
 
@@ -54,3 +56,20 @@ def test_stock_below_zero_is_reordered_without_sales(spark):
 
 def test_a_feed_that_has_not_landed_is_empty(spark, tmp_path):
     assert landed_pulls(spark, str(tmp_path), "fee_events", [1]).agg(F.count("*")).first()[0] == 0
+
+
+def test_invoices_of_a_repeated_hour_are_all_named(spark):
+    def table(name, *rows):
+        return spark.createDataFrame([tuple(r.get(c) for c in SCHEMAS[name].names) for r in rows], SCHEMAS[name])
+
+    usd = (Decimal("0.00"), "USD")
+    group = dict(pull_id=1, pulled_at=datetime(2024, 11, 10), group_id="G", group_start=datetime(2024, 11, 1),
+                 original_total=usd, beginning_balance=usd)
+    invoices = [dict(pull_id=1, group_id="G", page_no=1, pos=n, posted_date=at, invoice_id=f"I{n}",
+                     transaction_value=Decimal("-5.00"))
+                for n, at in enumerate([datetime(2024, 11, 3, 5, 30), datetime(2024, 11, 3, 6, 30)])]
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    found = settlement_expense_events(table("event_groups", group), table("adjustment_events"), table("fee_events"),
+                                      table("ads_payments", *invoices), "America/New_York")
+    assert [(r.description, str(r.total), r.expense_dt) for r in found.collect()] == [
+        ("I0, I1", "-10.00", datetime(2024, 11, 3, 1, 30))]
