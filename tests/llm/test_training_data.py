@@ -147,6 +147,27 @@ def test_shared_passage_is_found_wherever_it_lies(documents, texts, nothing):
     assert repeated_passages.repeated_passages(nothing).count() == 0
 
 
+def test_every_passage_lies_whole_in_its_first_document(spark):
+    rng = random.Random(11)
+    one, other, third = (words(rng, 60) for _ in range(3))
+    copied = f"{one} {other}"
+    # The first document shares a few words with the copies, the next two a half each, but none shares all.
+    texts = [
+        f"{words(rng, 40)} {one[100:140]} {words(rng, 40)}", f"{words(rng, 20)} {one}", f"{other} {words(rng, 20)}",
+        copied, copied, f"{third} {third}", f"{words(rng, 9)} {third} {third}", "a" * 1000, "a" * 1000,
+    ]
+    table = spark.createDataFrame([(i, t, None, None, 0, "") for i, t in enumerate(texts)], SCHEMA)
+    rows = repeated_passages.repeated_passages(table).collect()
+    kept = {r.doc_id: r.text for r in repeated_passages.without_repeats(table).collect()}
+    assert {r.doc_id for r in rows} == {1, 2, 3, 4, 5, 6, 7, 8}
+    for r in rows:
+        passage = texts[r.doc_id][r.start : r.end]
+        assert len(passage) >= repeated_passages.LEAST_PASSAGE
+        assert r.first_doc_id <= r.doc_id and passage in texts[r.first_doc_id] and passage in kept[r.first_doc_id]
+    assert {r.first_doc_id for r in rows if r.doc_id == 4} == {1, 2, 3}
+    assert kept[0] == texts[0] and kept[4] == kept[8] == "" and len(kept[3]) < len(copied) / 2
+
+
 def test_winnowing_equals_its_definition():
     rng = random.Random(2)
     texts = ["".join(rng.choices("ab é", k=k)) for k in (0, 1, 15, 16, 17, 78, 79, 80, 81, 500)] + ["a" * 300]
