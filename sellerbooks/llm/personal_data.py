@@ -20,12 +20,47 @@ NEAR = 40
 #: What a context word adds to the score.
 CONTEXT = 0.4
 
+#: Characters of a bank account number, without spaces, by the country code it starts with.
+ACCOUNT_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO FK GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA MG ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def account_pattern() -> str:
+    """Country code and check digits of an account number whose whole length follows, which is group 1.
+
+    Only these four characters are taken, so that a code ahead of a number doesn't hide the number.
+    """
+    by_length = (
+        f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in ACCOUNT_LENGTHS.items()
+    )
+    return rf"(?<![A-Za-z0-9])(?=({'|'.join(by_length)})(?![A-Za-z0-9]))[A-Z]{{2}}[0-9]{{2}}"
+
 
 class Kind(NamedTuple):
     """A kind of personal data.
 
     ``hint`` is a cheap pattern that every text with a match contains. Patterns never give back
-    what they have matched, so that long runs of digits or letters take linear time.
+    what they have matched, so that long runs of digits or letters take linear time. The span is the
+    pattern's ``group``, which starts where the match does and may go on behind it.
     """
 
     name: str
@@ -33,6 +68,7 @@ class Kind(NamedTuple):
     pattern: str
     score: float
     context: str | None = None
+    group: int = 0
 
 
 KINDS = [
@@ -40,7 +76,7 @@ KINDS = [
     Kind("ip", r"[0-9]\.[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", 1.0),
     Kind("card", r"[0-9][ -]?[0-9]", r"(?<![0-9])[0-9](?:[ -]?[0-9])++", 1.0),
     Kind("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", 1.0),
-    Kind("iban", r"[A-Z]{2}[0-9]{2}", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", 0.9),
+    Kind("iban", r"[A-Z]{2}[0-9]{2}", account_pattern(), 0.9, group=1),
     Kind(
         "ssn",
         r"[0-9]-[0-9]{2}-[0-9]",
@@ -51,7 +87,7 @@ KINDS = [
     Kind(
         "secret",
         r"[=:]",
-        r"(?<![A-Za-z0-9])[A-Za-z0-9_/+]{12,128}+(?![A-Za-z0-9])",
+        r"(?<![A-Za-z0-9])[A-Za-z0-9_/+]{12,}+(?![A-Za-z0-9])",
         0.3,
         r"(?i)(?:password|passwd|secret|token|api[ _-]?key)['\"]? ?[=:] ?['\"]?$",
     ),
@@ -97,7 +133,7 @@ def confirmed(kind: str, match: Column) -> Column:
     if kind == "phone":
         return F.length(number).between(9, 15)
     if kind == "iban":
-        return F.length(F.replace(match, F.lit(" "), F.lit(""))).between(15, 34) & mod97(match)
+        return mod97(match)
     if kind == "secret":
         return match.rlike("[0-9]") & match.rlike("[A-Za-z]")
     return F.lit(True)
@@ -109,7 +145,7 @@ def proposed(text: Column, kind: Kind) -> Column:
     Splitting by the pattern gives the text between the matches, whose lengths, with those of the
     matches, add up to the places.
     """
-    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(kind.group))
     between = F.split(text, kind.pattern, -1)
     start = F.struct(F.array().cast("array<struct<start:int,end:int,match:string>>").alias("spans"), F.lit(0).alias("at"))
 
@@ -117,7 +153,8 @@ def proposed(text: Column, kind: Kind) -> Column:
         begin = done["at"] + F.length(pair["gap"])
         end = begin + F.length(pair["match"])
         span = F.struct(begin.alias("start"), end.alias("end"), pair["match"].alias("match"))
-        return F.struct(F.concat(done["spans"], F.array(span)).alias("spans"), end.alias("at"))
+        taken = begin + 4 if kind.group else end
+        return F.struct(F.concat(done["spans"], F.array(span)).alias("spans"), taken.alias("at"))
 
     pairs = F.zip_with(matches, F.slice(between, F.lit(1), F.size(matches)), lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
     return F.aggregate(pairs, start, step, lambda done: done["spans"])

@@ -139,6 +139,22 @@ def test_personal_data_is_found_and_masked(spark):
     assert masked[1] == "é <email>, <card>, 4111111111111112, 10.0.0.256, <ip>, <phone>, <iban>" and masked[2] is None
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published example numbers and an invented key.
+    british, german, key = "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "Ab1/" * 90
+    texts = {
+        f"To {british} Please pay": "To <iban> Please pay",
+        f"{british} 100 EUR": "<iban> 100 EUR",
+        f"é {british} BIC {german} {british}": "é <iban> BIC <iban> <iban>",
+        f"London SE24 {british}, {german}": "London SE24 <iban>, <iban>",
+        f"{german}0 GB82 WEST 1234 5698 7654 33": f"{german}0 GB82 WEST 1234 5698 7654 33",
+        f"token={key}== end": "token=<secret>== end",
+    }
+    table = spark.createDataFrame([(i, t, None, None, 0, "") for i, t in enumerate(texts)], SCHEMA)
+    masked = {r.doc_id: r.text for r in personal_data.masked_documents(table).collect()}
+    assert [masked[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_shared_passage_is_found_wherever_it_lies(documents, texts, nothing):
     rows = repeated_passages.repeated_passages(documents).collect()
     assert {r.doc_id for r in rows} == {6, 7, 8, 10, 11, 12}
