@@ -2,7 +2,8 @@
 
 Every run of ``GRAM`` characters gets a hash, and of every ``WINDOW`` neighbouring hashes the smallest
 is kept, the rightmost of equal ones. Any passage of ``GRAM + WINDOW - 1`` characters that two texts
-share therefore leaves at least one common hash, wherever it lies.
+share therefore leaves at least one common hash, wherever it lies. Short texts have smaller windows: these
+keep all that wider ones keep, and more, so that an edited copy of a short text is still like it.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from sellerbooks.llm.characters import Characters, slices
 GRAM = 16
 #: A power of two.
 WINDOW = 64
+#: A text has at least so many hashes for each one in its window, unless the window is a single hash.
+LEAST_WINDOWS = 8
 
 FINGERPRINT = StructType().add("hashes", ArrayType(LongType())).add("places", ArrayType(IntegerType()))
 
@@ -39,21 +42,18 @@ def winnow(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ranked = hashes << 24 | (_PLACE - at & _PLACE)
     # The sign bit would turn the order of large hashes around.
     ranked = ranked.view(np.uint64)
+    window = np.exp2(np.floor(np.log2(np.clip(grams // LEAST_WINDOWS, 1, WINDOW)))).astype(np.int64)
+    windows = np.where(grams > 0, grams - window + 1, 0)
+    text = np.repeat(np.arange(len(texts)), windows)
+    first = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows) + characters.starts[text]
+    kept = np.zeros(len(text), dtype=np.uint64)
     smallest, width = ranked, 1
-    while width < WINDOW:
+    while width <= WINDOW:
+        if (window == width).any():
+            own = np.repeat(window == width, windows)
+            kept[own] = smallest[first[own]]
         smallest = np.minimum(smallest, np.append(smallest[width:], np.full(min(width, len(at)), ~np.uint64(0))))
         width *= 2
-    windows = np.maximum(grams - WINDOW + 1, 0)
-    text = np.repeat(np.arange(len(texts)), windows)
-    first = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows) + characters.starts[text]
-    kept = smallest[first]
-    # A text with fewer hashes than a window has is one window.
-    few = np.flatnonzero((grams > 0) & (windows == 0))
-    edges = np.stack([characters.starts[few], characters.starts[few] + grams[few]], axis=1).ravel()
-    if len(few):
-        kept = np.append(kept, np.minimum.reduceat(np.append(ranked, ranked[-1:]), edges)[::2])
-        text = np.append(text, few)
-        first = np.append(first, characters.starts[few])
     # The place is known by its lowest bits, and lies at or after the window's start.
     place = first + (_PLACE - (kept & np.uint64(_PLACE)).astype(np.int64) - first & _PLACE)
     place, once = np.unique(place, return_index=True)

@@ -186,16 +186,26 @@ def test_every_passage_lies_whole_in_its_first_document(spark):
 
 def test_winnowing_equals_its_definition():
     rng = random.Random(2)
-    texts = ["".join(rng.choices("ab é", k=k)) for k in (0, 1, 15, 16, 17, 78, 79, 80, 81, 500)] + ["a" * 300]
+    texts = ["".join(rng.choices("ab é", k=k)) for k in (0, 1, 15, 16, 17, 78, 79, 80, 81, 500, 526, 527, 900)] + ["a" * 300]
     hashes, places, text = fingerprints.winnow(texts)
     for number, value in enumerate(texts):
         runs = [value[i : i + 16] for i in range(max(1, len(value) - 15))] if value else []
         known = {run: fingerprints.winnow([run])[0][0] for run in set(runs)}
-        window = min(64, len(runs))
-        expected = {
+        kept = lambda window: {
             min(range(i, i + window), key=lambda j: (known[runs[j]], -j)) for i in range(len(runs) - window + 1) if runs
         }
-        assert places[text == number].tolist() == sorted(expected)
+        window = max(w for w in (1, 2, 4, 8, 16, 32, 64) if w == 1 or 8 * w <= len(runs))
+        assert places[text == number].tolist() == sorted(kept(window))
+        assert kept(min(64, len(runs))) <= set(places[text == number].tolist())
+
+
+def test_edited_short_texts_keep_a_common_hash():
+    rng = random.Random(4)
+    for size in range(24, 200):
+        one, other = ("".join(rng.choices("abcdefgh ", k=size)) for _ in range(2))
+        hashes, _, text = fingerprints.winnow([one, one[: size - size // 3] + other[: size // 3], other])
+        own, edited, unrelated = (set(hashes[text == i].tolist()) for i in range(3))
+        assert own & edited and not own & unrelated
 
 
 def test_packing_is_a_round_trip(documents, texts, nothing):
