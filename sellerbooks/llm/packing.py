@@ -9,6 +9,7 @@ documents of others.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -40,12 +41,24 @@ PIECES = (
 )
 
 
+def special_tokens(ranks_path: str) -> dict[str, int]:
+    """Special tokens and their ids, from the tokenizer's ``.json`` beside its rank file; none without one."""
+    path = f"{os.path.splitext(ranks_path)[0]}.json"
+    if not os.path.exists(path):
+        return {}
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 @lru_cache(maxsize=1)
-def encoding(ranks: bytes) -> tiktoken.Encoding:
-    """Tokenizer from the lines of a rank file; strings of special tokens are ordinary text."""
+def encoding(ranks: bytes, special: tuple[tuple[str, int], ...]) -> tiktoken.Encoding:
+    """Tokenizer from the lines of a rank file and the special tokens with their ids."""
     pairs = (line.split() for line in ranks.splitlines() if line)
     return tiktoken.Encoding(
-        "ranks", pat_str=PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={}
+        "ranks",
+        pat_str=PATTERN,
+        mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs},
+        special_tokens=dict(special),
     )
 
 
@@ -112,9 +125,11 @@ class Packer:
         self.open = [[] for _ in range(self.size + 1)]
 
 
-def packed(frames: Iterator[pd.DataFrame], ranks: bytes) -> Iterator[pd.DataFrame]:
+def packed(
+    frames: Iterator[pd.DataFrame], ranks: bytes, special: tuple[tuple[str, int], ...]
+) -> Iterator[pd.DataFrame]:
     """Pieces of the documents in ``frames``, a task's share, with their place in the task's sequences."""
-    tokenizer, packer = encoding(ranks), Packer()
+    tokenizer, packer = encoding(ranks, special), Packer()
     numbers = count(TaskContext.get().partitionId() << 40)
 
     def finished() -> pd.DataFrame:
@@ -129,7 +144,7 @@ def packed(frames: Iterator[pd.DataFrame], ranks: bytes) -> Iterator[pd.DataFram
 
     for frame in slices(frames):
         for doc_id, text in zip(frame["doc_id"], frame["text"], strict=True):
-            ids = np.array([*tokenizer.encode_ordinary(text or ""), END], dtype="<u4")
+            ids = np.array([*tokenizer.encode(text or "", allowed_special="all"), END], dtype="<u4")
             for start in range(0, len(ids), SEQUENCE):
                 packer.place(Piece(doc_id, start, ids[start : start + SEQUENCE].copy(), len(ids)))
         if packer.counts.sum() > OPEN:
@@ -150,12 +165,14 @@ def pack_documents(documents: DataFrame, ranks_path: str | None = None) -> DataF
     task is short. Repeated rows are packed each. An empty table gives no pieces.
 
     ``ranks_path`` is a file of byte-level merge ranks on the machine that starts the job; by default
-    ``byte_bpe_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names.
+    ``byte_bpe_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names. Special tokens in a text, such as
+    ``<|endoftext|>``, get their own ids from the ``.json`` file of the same name beside it.
     """
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, "rb") as file:
         ranks = documents.sparkSession.sparkContext.broadcast(file.read())
-    return documents.select("doc_id", "text").mapInPandas(lambda frames: packed(frames, ranks.value), PIECES)
+    special = tuple(special_tokens(path).items())
+    return documents.select("doc_id", "text").mapInPandas(lambda frames: packed(frames, ranks.value, special), PIECES)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

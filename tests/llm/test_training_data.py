@@ -210,7 +210,10 @@ def test_edited_short_texts_keep_a_common_hash():
 
 def test_packing_is_a_round_trip(documents, texts, nothing):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
+    special = ["one<|endoftext|>two", " <|endoftext|> \n<|endoftext|><|endoftext", "<|endoftext|>"]
+    rows = [(len(texts) + i, text, None, None, 0, "") for i, text in enumerate(special)]
+    texts = [*texts, *special]
+    documents = documents.union(documents.sparkSession.createDataFrame(rows, SCHEMA))
     pieces = packing.pack_documents(documents.coalesce(1)).collect()
     for i, text in enumerate(texts):
         own = sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start)
