@@ -8,21 +8,18 @@ documents of others.
 
 from __future__ import annotations
 
-import base64
-import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sellerbooks.llm.byte_tokens import byte_tokenizer
 from sellerbooks.llm.characters import slices
 from sellerbooks.llm.documents import read_documents
 
@@ -32,36 +29,12 @@ END = 1
 #: Open sequences that a task holds at most before it fills them up by cutting.
 OPEN = 4096
 
-#: How the vocabulary's byte-level encoding splits text before merging.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
     "sequence_id long, offset long"
 )
 
 
-def special_tokens(ranks_path: str) -> dict[str, int]:
-    """Special tokens and their ids, from the tokenizer's ``.json`` beside its rank file; none without one."""
-    path = f"{os.path.splitext(ranks_path)[0]}.json"
-    if not os.path.exists(path):
-        return {}
-    with open(path, encoding="utf-8") as file:
-        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
-
-
-@lru_cache(maxsize=1)
-def encoding(ranks: bytes, special: tuple[tuple[str, int], ...]) -> tiktoken.Encoding:
-    """Tokenizer from the lines of a rank file and the special tokens with their ids."""
-    pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding(
-        "ranks",
-        pat_str=PATTERN,
-        mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs},
-        special_tokens=dict(special),
-    )
-
-
 class Piece(NamedTuple):
     """Some tokens of a document: those from ``start`` on, out of ``doc_tokens``."""
 
@@ -125,11 +98,9 @@ class Packer:
         self.open = [[] for _ in range(self.size + 1)]
 
 
-def packed(
-    frames: Iterator[pd.DataFrame], ranks: bytes, special: tuple[tuple[str, int], ...]
-) -> Iterator[pd.DataFrame]:
+def packed(frames: Iterator[pd.DataFrame], definition: str) -> Iterator[pd.DataFrame]:
     """Pieces of the documents in ``frames``, a task's share, with their place in the task's sequences."""
-    tokenizer, packer = encoding(ranks, special), Packer()
+    tokenizer, packer = byte_tokenizer(definition, True), Packer()
     numbers = count(TaskContext.get().partitionId() << 40)
 
     def finished() -> pd.DataFrame:
@@ -144,7 +115,7 @@ def packed(
 
     for frame in slices(frames):
         for doc_id, text in zip(frame["doc_id"], frame["text"], strict=True):
-            ids = np.array([*tokenizer.encode(text or "", allowed_special="all"), END], dtype="<u4")
+            ids = np.array([*tokenizer.encode(text or ""), END], dtype="<u4")
             for start in range(0, len(ids), SEQUENCE):
                 packer.place(Piece(doc_id, start, ids[start : start + SEQUENCE].copy(), len(ids)))
         if packer.counts.sum() > OPEN:
@@ -154,7 +125,7 @@ def packed(
     yield finished()
 
 
-def pack_documents(documents: DataFrame, ranks_path: str | None = None) -> DataFrame:
+def pack_documents(documents: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
     """All documents as pieces of sequences of ``SEQUENCE`` tokens; each token lies in one piece.
 
     A piece has its document's ``doc_id``, ``start`` (tokens of the document before it), ``length``,
@@ -164,15 +135,14 @@ def pack_documents(documents: DataFrame, ranks_path: str | None = None) -> DataF
     sequences that are still open at the end of a task are filled up, so at most one sequence of a
     task is short. Repeated rows are packed each. An empty table gives no pieces.
 
-    ``ranks_path`` is a file of byte-level merge ranks on the machine that starts the job; by default
-    ``byte_bpe_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names. Special tokens in a text, such as
-    ``<|endoftext|>``, get their own ids from the ``.json`` file of the same name beside it.
+    ``vocabulary_path`` is a ``tokenizers`` file of a byte-level vocabulary on the machine that starts the
+    job; by default ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names. Special tokens in a
+    text, such as ``<|endoftext|>``, get their own ids.
     """
-    path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    with open(path, "rb") as file:
-        ranks = documents.sparkSession.sparkContext.broadcast(file.read())
-    special = tuple(special_tokens(path).items())
-    return documents.select("doc_id", "text").mapInPandas(lambda frames: packed(frames, ranks.value, special), PIECES)
+    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        definition = documents.sparkSession.sparkContext.broadcast(file.read())
+    return documents.select("doc_id", "text").mapInPandas(lambda frames: packed(frames, definition.value), PIECES)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -211,6 +211,7 @@ def test_edited_short_texts_keep_a_common_hash():
 def test_packing_is_a_round_trip(documents, texts, nothing):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     special = ["one<|endoftext|>two", " <|endoftext|> \n<|endoftext|><|endoftext", "<|endoftext|>"]
+    special += [f"a{blank * 1_000_000}b<|endoftext|>" for blank in " \t\n"]
     rows = [(len(texts) + i, text, None, None, 0, "") for i, text in enumerate(special)]
     texts = [*texts, *special]
     documents = documents.union(documents.sparkSession.createDataFrame(rows, SCHEMA))
