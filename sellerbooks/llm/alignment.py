@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from sellerbooks.llm.byte_tokens import byte_tokenizer
+from sellerbooks.llm.characters import slices
 from sellerbooks.llm.documents import read_documents
 from sellerbooks.llm.scratch import written
 
@@ -83,14 +84,35 @@ class Fragment(NamedTuple):
 
 
 class Side(NamedTuple):
-    """What one tokenizer's ids stand for: their bytes, and how many these are."""
+    """What one tokenizer's ids stand for.
+
+    ``written`` holds every id in decimal: first with a comma, then with what follows a group's last one.
+    """
 
     words: list[bytes]
     lengths: np.ndarray
+    written: np.ndarray
+
+
+def side(words: list[bytes], last: str) -> Side:
+    lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+    return Side(words, lengths, np.array([f"{id}{end}" for end in (",", last) for id in range(len(words))], dtype=object))
+
 
+def written_ids(tokens: Side, ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each id as text; those at the places ``ends`` end a group."""
+    codes = ids.copy()
+    codes[ends] += len(tokens.words)
+    return tokens.written[codes]
 
-def side(words: list[bytes]) -> Side:
-    return Side(words, np.fromiter(map(len, words), dtype=np.int64, count=len(words)))
+
+def written_groups(a: Side, ids_a: np.ndarray, ends_a: np.ndarray, b: Side, ids_b: np.ndarray, ends_b: np.ndarray) -> str:
+    """The tokens of both sides, group by group; ``ends_a`` and ``ends_b`` are the places of the groups' last ones."""
+    sizes_a, sizes_b = np.diff(ends_a, prepend=-1), np.diff(ends_b, prepend=-1)
+    text = np.empty(len(ids_a) + len(ids_b), dtype=object)
+    text[np.arange(len(ids_a)) + np.repeat(ends_b + 1 - sizes_b, sizes_a)] = written_ids(a, ids_a, ends_a)
+    text[np.arange(len(ids_b)) + np.repeat(ends_a + 1, sizes_b)] = written_ids(b, ids_b, ends_b)
+    return "".join(text.tolist())[:-1]
 
 
 class Tokenizers:
@@ -100,8 +122,8 @@ class Tokenizers:
         self.bytewise = byte_tokenizer(definition, False)
         self.pieces = SentencePieceProcessor(model_proto=model)
         known = self.bytewise.bytes_of
-        self.a = side([known.get(id, b"") for id in range(max(known) + 1)])
-        self.b = side([self.piece_bytes(id) for id in range(self.pieces.get_piece_size())])
+        self.a = side([known.get(id, b"") for id in range(max(known) + 1)], "|")
+        self.b = side([self.piece_bytes(id) for id in range(self.pieces.get_piece_size())], ";")
 
     def piece_bytes(self, id: int) -> bytes:
         piece = self.pieces.id_to_piece(id)
@@ -122,18 +144,20 @@ def fragment_of(a: Side, ids_a: np.ndarray, b: Side, ids_b: np.ndarray, begin_a:
     ends_a = begin_a + np.cumsum(a.lengths[ids_a])
     ends_b = begin_b + np.cumsum(b.lengths[ids_b])
     _, at_a, at_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
-    numbers_a, numbers_b = list(map(str, ids_a.tolist())), list(map(str, ids_b.tolist()))
-    cuts_a, cuts_b = [0, *(at_a + 1).tolist()], [0, *(at_b + 1).tolist()]
-    texts = [
-        (",".join(numbers_a[i:j]), ",".join(numbers_b[k:m]))
-        for i, j, k, m in zip(cuts_a, [*cuts_a[1:], None], cuts_b, [*cuts_b[1:], None], strict=True)
-    ]
-    head, tail = texts[0], texts[-1] if len(at_a) else ("", "")
+    listed = lambda ids: ",".join(map(str, ids.tolist()))
+    common = {"n_a": len(ids_a), "n_b": len(ids_b), "ends": len(at_a)}
+    if not len(at_a):
+        return Fragment(**common, head_a=listed(ids_a), head_b=listed(ids_b))
+    first_a, last_a, first_b, last_b = at_a[0] + 1, at_a[-1] + 1, at_b[0] + 1, at_b[-1] + 1
+    closed = written_groups(
+        a, ids_a[first_a:last_a], at_a[1:] - first_a, b, ids_b[first_b:last_b], at_b[1:] - first_b
+    )
     return Fragment(
-        n_a=len(ids_a), n_b=len(ids_b), ends=len(at_a),
-        head_a=head[0], head_b=head[1], closed=";".join(map("|".join, texts[1:-1])), tail_a=tail[0], tail_b=tail[1],
+        **common, closed=closed,
+        head_a=listed(ids_a[:first_a]), head_b=listed(ids_b[:first_b]),
+        tail_a=listed(ids_a[last_a:]), tail_b=listed(ids_b[last_b:]),
         linked_a=ids_a[at_a].astype(ID).tobytes(), linked_b=ids_b[at_b].astype(ID).tobytes(),
-    )
+    )
 
 
 @lru_cache(maxsize=1)
@@ -210,10 +234,8 @@ def align(documents: DataFrame, bytes_path: str | None = None, pieces_path: str
         files = documents.sparkSession.sparkContext.broadcast((definition, file.read()))
 
     def whole(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for start in range(0, len(frame), 256):
-                part = frame.iloc[start : start + 256]
-                yield finished([tokenizers(*files.value).fragment(text) for text in part["text"]], part["doc_id"])
+        for frame in slices(frames):
+            yield finished([tokenizers(*files.value).fragment(text) for text in frame["text"]], frame["doc_id"])
 
     def fragments(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import base64
 import json
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import tiktoken
 from tokenizers import Tokenizer
@@ -42,8 +41,7 @@ class ByteTokenizer:
     """
 
     def __init__(self, definition: str, special: bool):
-        self.any_text = Tokenizer.from_str(definition)
-        self.any_text.encode_special_tokens = not special
+        self.definition, self.special = definition, special
         parsed = json.loads(definition)
         added = {token["content"]: token["id"] for token in parsed["added_tokens"]}
         self.bytes_of = {id: word_bytes(word) for word, id in parsed["model"]["vocab"].items() if word not in added}
@@ -51,6 +49,12 @@ class ByteTokenizer:
         self.fast = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
         self.allowed = "all" if special else set()
 
+    @cached_property
+    def any_text(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.encode_special_tokens = not self.special
+        return tokenizer
+
     def encode(self, text: str) -> list[int]:
         if len(text) >= BLANKS and LONG_BLANKS.search(text):
             return self.any_text.encode(text, add_special_tokens=False).ids

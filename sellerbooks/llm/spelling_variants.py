@@ -69,7 +69,7 @@ def groups(words: DataFrame) -> DataFrame:
             "word", "n", F.explode(F.array(length, length + 1)).alias("longest"),
             F.lit(0).alias("shared"), F.lit(1).cast("long").alias("way"), F.col("word").alias("spelled"),
         )
-    )
+    )
     small = None
     while True:
         named = rows.withColumn("start", F.expr(START))
