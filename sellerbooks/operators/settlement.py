@@ -88,51 +88,31 @@ def current_pulls(groups: DataFrame) -> DataFrame:
     )
 
 
-def settlement_groups_current(groups: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Stored state of each settlement group after all landed header pulls are applied.
-
-    Every group reloads from its newest header (the skip-unchanged rules are
-    off), so applying the same headers again gives the same rows.
-    """
-    h = current_headers(groups)
-    return h.select(
-        F.col("group_id").alias("ext_financial_event_group_id"),
-        "source_name",
-        local_time("fund_transfer_date", zone).alias("fund_transfer_dt"),
-        F.col("fund_transfer_status").alias("transfer_status"),
-        "processing_status",
-        local_time("group_start", zone).alias("event_start_dt"),
-        local_time("group_end", zone).alias("event_end_dt"),
-        "trace_id", "account_tail",
-        F.col("beginning_balance.amount").alias("beginning_balance"),
-        F.col("original_total.amount").alias("total"),
-        F.col("original_total.currency").alias("currency_code"),
-        F.col("pull_id").alias("current_pull_id"),
-    )
+def group_columns(zone: str = "UTC") -> dict[str, Column]:
+    """Columns of the stored group table, from a header row."""
+    return {
+        "ext_financial_event_group_id": F.col("group_id"),
+        "source_name": F.col("source_name"),
+        "fund_transfer_dt": local_time("fund_transfer_date", zone),
+        "transfer_status": F.col("fund_transfer_status"),
+        "processing_status": F.col("processing_status"),
+        "event_start_dt": local_time("group_start", zone),
+        "event_end_dt": local_time("group_end", zone),
+        "trace_id": F.col("trace_id"),
+        "account_tail": F.col("account_tail"),
+        "beginning_balance": F.col("beginning_balance.amount"),
+        "total": F.col("original_total.amount"),
+        "currency_code": F.col("original_total.currency"),
+        "current_pull_id": F.col("pull_id"),
+    }
 
 
-def upsert_settlement_groups(current: DataFrame, incoming: DataFrame,
-                             skip_unchanged: bool = False) -> DataFrame:
-    """Merge incoming group rows (shape of :func:`settlement_groups_current`) into the stored ones.
+def settlement_groups_current(groups: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Stored state of each settlement group after all landed header pulls are applied.
 
-    By default every incoming group overwrites its stored row.  With
-    ``skip_unchanged`` a group stored as ``Closed``, or stored with the same
-    total and status, keeps its stored row.
+    Every group reloads from its newest header, so applying the same headers again gives the same rows.
     """
-    key = "ext_financial_event_group_id"
-    cols = current.columns
-    cur = current.alias("c")
-    inc = incoming.alias("i")
-    joined = cur.join(inc, F.col(f"c.{key}") == F.col(f"i.{key}"), "full_outer")
-    take_incoming = F.col(f"i.{key}").isNotNull()
-    if skip_unchanged:
-        stored = F.col(f"c.{key}").isNotNull()
-        unchanged = (F.col("c.processing_status") == F.lit("Closed")) | (
-            F.col("c.total").eqNullSafe(F.col("i.total"))
-            & F.col("c.processing_status").eqNullSafe(F.col("i.processing_status")))
-        take_incoming = take_incoming & ~(stored & unchanged)
-    return joined.select(*[
-        F.when(take_incoming, F.col(f"i.{c}")).otherwise(F.col(f"c.{c}")).alias(c) for c in cols])
+    return current_headers(groups).select(*[c.alias(name) for name, c in group_columns(zone).items()])
 
 
 def settlement_window(groups: DataFrame, as_of: datetime, end: datetime | None = None,
