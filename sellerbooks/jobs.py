@@ -22,7 +22,7 @@ from sellerbooks.operators import inbound as inb
 from sellerbooks.operators import inventory as inv
 from sellerbooks.operators import orders as ordr
 from sellerbooks.operators import settlement as stl
-from sellerbooks.plans import audits, expense_reports, export, models, planning, profit, sales, stock
+from sellerbooks.plans import audits, bookkeeping, expense_reports, export, models, planning, profit, sales, stock
 from sellerbooks.plans.books import Books
 
 EVENT_TABLES = ("settlement_events", "adjustment_events", "fee_events", "ads_payments")
@@ -572,7 +572,8 @@ def duplicate_landings(spark: SparkSession, root: str) -> DataFrame:
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     """Warehouse rows breaking declared keys, references, not-null, length or sign rules."""
     b = Books(spark, root)
-    return audits.constraint_violations(b.skus, b.costs, b.inventory, b.ledger, b.expense_events, b.inbound_items)
+    return audits.constraint_violations(b.skus, b.costs, b.inventory, b.ledger, b.expense_events, b.inbound_items,
+                                        completed=True)
 
 
 # ------------------------------------------------------------------ planning
@@ -594,3 +595,35 @@ def storage_fee_per_unit(spark: SparkSession, root: str) -> DataFrame:
     b = Books(spark, root)
     history = inv.inventory_change_history(b["supply_reports"])
     return planning.storage_fee_per_unit(b["event_groups"], b.expense_events, history, b.ledger_lines)
+
+
+def inventory_age(spark: SparkSession, root: str) -> DataFrame:
+    """Units on hand by the age of their receipts, per account and SKU."""
+    b = Books(spark, root)
+    return planning.inventory_age(b.inventory, b["inbound_feed"], b.inbound_shipments, b.inbound_items, b["supply_reports"])
+
+
+def order_to_cash(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered items with what was settled, refunded and paid for them, and what is still owed."""
+    b = Books(spark, root)
+    return ordr.order_to_cash(b["order_feed"], b["event_groups"], b["settlement_events"])
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """SKUs that customers buy in the same order, and how far above chance."""
+    return sales.bought_together(Books(spark, root).ledger_lines)
+
+
+# ------------------------------------------------------------------ bookkeeping
+
+def settlement_journal(spark: SparkSession, root: str, zone: str = "UTC") -> DataFrame:
+    """Balanced journal entries per settlement group, month and account."""
+    b = Books(spark, root, zone)
+    return bookkeeping.settlement_journal(b["event_groups"], b["settlement_events"], b["adjustment_events"],
+                                          b["fee_events"], b["ads_payments"], zone)
+
+
+def closed_month_changes(spark: SparkSession, root: str, zone: str = "UTC", close_days: int = 21) -> DataFrame:
+    """How much late and restated settlements have changed each month since its books closed."""
+    b = Books(spark, root, zone)
+    return bookkeeping.closed_month_changes(b["event_groups"], b["settlement_events"], b["adjustment_events"], zone, close_days)

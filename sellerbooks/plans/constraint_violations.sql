@@ -34,6 +34,11 @@ checks AS (
     SELECT kv, count(*) OVER (PARTITION BY feg_id, expense_dt, type) AS n FROM kv_exp
     WHERE feg_id IS NOT NULL AND expense_dt IS NOT NULL AND type IS NOT NULL
   ) WHERE n > 1
-  UNION ALL SELECT 'ledger', 'not_null', 'posted_dt', kv FROM kv_led WHERE posted_dt IS NULL
+  UNION ALL SELECT 'ledger', 'not_null', 'marketplace', kv FROM kv_led WHERE marketplace IS NULL
+  UNION ALL SELECT 'ledger', 'not_null', 'quantity', kv FROM kv_led WHERE quantity IS NULL
+  UNION ALL SELECT 'inbound_items', 'not_null', 'sku', kv FROM kv_items WHERE sku IS NULL
+  UNION ALL SELECT 'inbound_items', 'not_null', 'quantity_shipped', kv FROM kv_items WHERE quantity_shipped IS NULL
+  UNION ALL SELECT 'inbound_items', 'not_null', 'quantity_in_case', kv FROM kv_items WHERE quantity_in_case IS NULL
+  UNION ALL SELECT 'inbound_items', 'not_null', 'quantity_received', kv FROM kv_items WHERE quantity_received IS NULL
 )
 SELECT DISTINCT table_name, rule, column_name, key_value FROM checks

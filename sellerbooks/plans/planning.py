@@ -93,3 +93,36 @@ def storage_fee_per_unit(groups: DataFrame, expense_events: DataFrame, history:
             .join(sold, ["month", *ACCOUNT_SKU], "left")
             .select("month", *ACCOUNT_SKU, "avg_units", "fee_per_unit", "storage_fee",
                     F.coalesce("units_sold", F.lit(0)).cast("bigint").alias("units_sold")))
+
+
+#: Columns of :func:`inventory_age`, with the greatest age in days that each one holds.
+AGES = {"units_0_90": 90, "units_91_180": 180, "units_181_365": 365, "units_over_365": None}
+
+
+def inventory_age(inventory: DataFrame, feed: DataFrame, shipments: DataFrame, items: DataFrame,
+                  supply: DataFrame) -> DataFrame:
+    """Units on hand per account and SKU by the age of the receipts they came with.
+
+    The oldest units leave first, so the stock consists of the units received last: each age takes as many
+    units as it received, until the stock is used up.  A receipt dates from the first pull that showed any
+    of its units; stock beyond all receipts is ``undated_units``.
+    """
+    seen = feed.select("shipment_id", "pulled_at", F.explode("items").alias("i")).filter("i.quantity_received > 0")
+    dated = seen.groupBy("shipment_id", F.col("i.seller_sku").alias("sku")).agg(F.min("pulled_at").alias("received_at"))
+    today = supply.agg(F.max("pulled_at").alias("today"))
+    days = F.floor((F.unix_micros("today") - F.unix_micros("received_at")) / F.lit(86_400_000_000))
+    receipts = (items.filter("quantity_received > 0").withColumnRenamed("inbound_shipment_id", "shipment_id")
+                .join(dated, ["shipment_id", "sku"])
+                .join(shipments.select(F.col("ext_shipment_id").alias("shipment_id"), "source_name"), "shipment_id")
+                .crossJoin(F.broadcast(today)).withColumn("days", days))
+    age = F.lit(None)
+    for name, limit in reversed(AGES.items()):
+        age = F.lit(name) if limit is None else F.when(F.col("days") <= limit, name).otherwise(age)
+    received = receipts.withColumn("age", age).groupBy(*ACCOUNT_SKU).agg(
+        *[F.sum(F.when(F.col("age") == name, F.col("quantity_received"))).alias(f"{name}_received") for name in AGES])
+    out = (inventory.filter("quantity_total > 0").select(*ACCOUNT_SKU, F.col("quantity_total").alias("on_hand"))
+           .join(received, ACCOUNT_SKU, "left").withColumn("undated_units", F.col("on_hand")))
+    for name in AGES:
+        out = out.withColumn(name, F.least("undated_units", F.coalesce(f"{name}_received", F.lit(0)))).withColumn(
+            "undated_units", F.col("undated_units") - F.col(name))
+    return out.select(*ACCOUNT_SKU, "on_hand", *AGES, "undated_units")

@@ -215,3 +215,26 @@ def inbound_fees(expense_events: DataFrame) -> DataFrame:
     """Total inbound-related marketplace fees per fee type."""
     rows = expense_events.filter(F.lower(F.col("type")).contains("inbound"))
     return rows.groupBy("type").agg(F.sum("total").cast(D(33, 2)).alias("total"))
+
+
+def bought_together(lines: DataFrame) -> DataFrame:
+    """Pairs of SKUs that orders hold together, with ``lift``, how far above chance that is.
+
+    ``lines`` are ledger lines; an order holds the distinct SKUs of its ``Order`` lines.  Each order is
+    paired within itself, so the work grows with the square of one order's SKUs, not of the catalog.
+    """
+    baskets = (lines.filter((F.col("event_type") == "Order") & F.col("sku").isNotNull() & F.col("source_order_id").isNotNull())
+               .groupBy("source_order_id").agg(F.sort_array(F.collect_set("sku")).alias("skus")))
+    after = lambda sku, at: F.transform(F.slice("skus", at + 2, F.size("skus")), lambda other: F.struct(sku.alias("a"), other.alias("b")))
+    # One pass counts pairs, single SKUs (without b) and all orders (without either).
+    held = F.concat(F.flatten(F.transform("skus", after)),
+                    F.transform("skus", lambda sku: F.struct(sku.alias("a"), F.lit(None).cast("string").alias("b"))),
+                    F.array(F.struct(F.lit(None).cast("string").alias("a"), F.lit(None).cast("string").alias("b"))))
+    counts = baskets.select(F.inline(held)).groupBy("a", "b").agg(F.count("*").alias("n"))
+    orders = F.sum(F.when(F.col("a").isNull(), F.col("n")))
+    single = lambda name: counts.filter("a is not null and b is null").select(F.col("a").alias(f"sku_{name}"), F.col("n").alias(f"orders_{name}"))
+    chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    return (counts.filter("b is not null").select(F.col("a").alias("sku_a"), F.col("b").alias("sku_b"), F.col("n").alias("orders_both"))
+            .join(single("a"), "sku_a").join(single("b"), "sku_b").crossJoin(F.broadcast(counts.agg(orders.alias("all_orders"))))
+            .select("sku_a", "sku_b", "orders_both", "orders_a", "orders_b",
+                    (F.col("orders_both").cast("double") * F.col("all_orders") / chance).alias("lift")))

@@ -14,8 +14,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Buckets of a table.  A stored table keeps the number it was created with.
-BUCKETS = 64
+#: Session setting with the number of buckets.  A warehouse keeps the number it was created with; about one
+#: per gigabyte of the largest table keeps updates small.
+BUCKETS_SETTING, BUCKETS = "spark.sellerbooks.buckets", "16"
 
 APPLIED = (
     "applied_at timestamp, applied_pull long, is_stored boolean, "
@@ -31,8 +32,9 @@ class Table(NamedTuple):
     columns: str
     spread: list[str]
 
-    def bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.spread), F.lit(BUCKETS)).cast("int")
+    def bucket(self, spark: SparkSession) -> Column:
+        buckets = int(spark.conf.get(BUCKETS_SETTING, BUCKETS))
+        return F.pmod(F.xxhash64(*self.spread), F.lit(buckets)).cast("int")
 
     def read(self, spark: SparkSession, warehouse: str) -> DataFrame:
         """All rows with their ``bucket``; none before the first update."""
@@ -47,13 +49,13 @@ class Table(NamedTuple):
     def update(self, warehouse: str, touched: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the stored rows of all buckets that ``touched`` falls into by what ``merge`` makes of them."""
         spark = touched.sparkSession
-        buckets = [row.bucket for row in touched.select(self.bucket().alias("bucket")).distinct().collect()]
+        buckets = [row.bucket for row in touched.select(self.bucket(spark).alias("bucket")).distinct().collect()]
         if not buckets:
             return
         stored = self.read(spark, warehouse)
         names = [name for name in stored.columns if name != "bucket"]
         merged = merge(stored.where(F.col("bucket").isin(buckets)).drop("bucket"))
-        (merged.select(*names, self.bucket().alias("bucket"))
+        (merged.select(*names, self.bucket(spark).alias("bucket"))
          .hint("rebalance", "bucket")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(f"{warehouse}/{self.name}"))
