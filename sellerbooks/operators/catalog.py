@@ -97,13 +97,6 @@ def case_packs(lines: DataFrame) -> DataFrame:
     return rows.groupBy("sku").agg(last.alias("v")).select("sku", "v.vendor_sku", "v.pack_size")
 
 
-def upsert_skus(current: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Merge catalog rows into a SKU table: catalog values overwrite, new SKUs are added."""
-    cols = ["sku", "vendor_name", "title", "description"]
-    kept = current.select(*cols).join(catalog.select("sku"), "sku", "left_anti")
-    return kept.unionByName(catalog.select(*cols))
-
-
 def ensure_skus(skus: DataFrame, mentioned: DataFrame) -> DataFrame:
     """Add a placeholder row (vendor, title, description ``Unknown``) for each mentioned SKU the table lacks.
 

@@ -68,17 +68,6 @@ def inventory_load(supply: DataFrame, zone: str = "UTC") -> DataFrame:
         "sku", "source_name", "v.quantity_instock", "v.quantity_total", "v.instock_date")
 
 
-def upsert_inventory(current: DataFrame, supply_rows: DataFrame) -> DataFrame:
-    """Apply one pull's winning rows (inventory shape) to a stored inventory table."""
-    cols = ["sku", "source_name", "quantity_instock", "quantity_total", "instock_date"]
-    stored_keys = current.select(*KEY)
-    incoming = supply_rows.select(*cols)
-    updates = incoming.join(stored_keys, KEY, "left_semi")
-    inserts = incoming.join(stored_keys, KEY, "left_anti").filter(_has_stock())
-    kept = current.select(*cols).join(incoming.select(*KEY), KEY, "left_anti")
-    return kept.unionByName(updates).unionByName(inserts)
-
-
 def active_listings(supply: DataFrame, zone: str = "UTC") -> DataFrame:
     """Listing of each SKU (listing id and channel) from its last processed supply row.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime, timedelta
 from decimal import Decimal as Dec
 
@@ -87,3 +88,25 @@ def test_export_puts_the_header_first_and_keeps_row_order(spark):
     assert lines[1].split() == ["1", "a", "-"] and lines[2].split() == ["2", "b", "$5.00"]
     html = [r.line for r in export.export_report(df, layout="html", order_by=["k"]).collect()]
     assert html[0].startswith("<tr><th>k</th>") and html[1].startswith("<tr><td>1</td><td>a</td>")
+
+
+def test_refunds_by_chance_give_no_skill(spark):
+    """Made-up lines of many small SKUs that are refunded at random: scores must not tell them apart."""
+    rng = random.Random(3)
+    start, rows = datetime(2024, 1, 1), []
+    for n in range(3000):
+        at = start + timedelta(hours=2 * n)
+        rows.append((at, f"S{rng.randrange(600)}", f"O{n}", "Order"))
+        if rng.random() < 0.3:
+            rows.append((at + timedelta(days=5), rows[-1][1], f"O{n}", "Refund"))
+    money = {name: F.lit(Dec("10.00")) for name in ("product_sales", "promotional_rebates", "fba_fees")}
+    orders = spark.createDataFrame(rows, "order_datetime timestamp_ntz, sku string, source_order_id string, type string")
+    orders = orders.withColumn("quantity", F.lit(1)).withColumns(money)
+    states = spark.createDataFrame([], "order_id string, fulfillment_channel string, order_status string")
+    as_of = start + timedelta(days=240)
+    scores = models.refund_risk_scores(orders, states, as_of, label_delay_days=60, score_days=60)
+    refunded = {(o, s) for _, s, o, kind in rows if kind == "Refund"}
+    found = [(r.refund_probability, (r.source_order_id, r.sku) in refunded) for r in scores.collect()]
+    yes, no = ([p for p, hit in found if hit is wanted] for wanted in (True, False))
+    better = sum((a > b) + 0.5 * (a == b) for a in yes for b in no) / (len(yes) * len(no))
+    assert 0.42 < better < 0.58 and abs(sum(p for p, _ in found) / len(found) - 0.3) < 0.05
