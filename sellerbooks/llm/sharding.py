@@ -68,6 +68,13 @@ def range_starts(rows: DataFrame, column: str, bits: int = BITS) -> list:
     return sorted(row.start for row in starts.collect())[1:]
 
 
+def even_starts(rows: DataFrame, number: Column, bits: int = BITS) -> list:
+    """As :func:`range_starts`, for numbers of which there may be many different ones."""
+    shares = [place / (1 << bits) for place in range(1, 1 << bits)]
+    starts = rows.agg(F.percentile_approx(number, shares).alias("starts")).first().starts
+    return sorted(set(starts or []))
+
+
 def range_number(column: Column, starts: list) -> Column:
     """Number of the range that holds the value; null lies in the first."""
     return sum((F.coalesce(column >= F.lit(start), F.lit(False)).cast("int") for start in starts), F.lit(0))
@@ -78,22 +85,19 @@ def curve_shards(documents: DataFrame, shards: int) -> DataFrame:
 
     Shards are runs of the curve with the same number of rows, at most one apart. ``slot`` is the
     row's place in its shard, from 0 without gaps. Inside a cell the order is that of a hash of the
-    id. ``size`` is the text's UTF-8 bytes plus 1; the
-    checksum is taken before the shuffle, so that a manifest of shards moves no text. Null languages, sources and texts (of size 1)
-    lie in the first range of their dimension; repeated rows get slots of their own. An empty
-    table gives an empty one.
+    id. ``size`` is the text's UTF-8 bytes plus 1, and the checksum that of the text as it lies in its
+    shard. Null languages, sources and texts (of size 1) lie in the first range of their dimension;
+    repeated rows get slots of their own. An empty table gives an empty one.
     """
-    sized = documents.select(*COLUMNS).withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1)
-    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
-    doublings = F.floor(F.log2("size") * 2).cast("int")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
+    sized = documents.select(*COLUMNS).withColumn("size", size)
     cells = [
         range_number(F.col("lang"), range_starts(documents, "lang")),
         range_number(F.col("source"), range_starts(documents, "source")),
-        F.least(F.greatest(doublings - 8, F.lit(0)), F.lit((1 << BITS) - 1)),
+        range_number(F.col("size"), even_starts(documents, size)),
     ]
     rows = sized.select(
         "*",
-        checksum.alias("text_crc32"),
         curve_index(cells).alias("cell"),
         F.xxhash64(F.lit("shard"), "doc_id").alias("shard_key"),
         F.lit(1).cast("long").alias("one"),
@@ -113,6 +117,7 @@ def curve_shards(documents: DataFrame, shards: int) -> DataFrame:
         placed.withColumn("rank", rank)
         .withColumn("shard", F.expr(f"cast(rank * {shards} div total as int)"))
         .withColumn("slot", F.expr(f"rank - (shard * total + {shards - 1}) div {shards}"))
+        .withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit("")).cast("binary")))
         .select(*COLUMNS, "size", "text_crc32", "cell", "shard", "slot")
     )
 

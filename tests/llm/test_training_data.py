@@ -86,6 +86,18 @@ def test_shards_are_even_and_gapless(documents, nothing):
     assert sharding.curve_shards(nothing, 8).count() == 0
 
 
+def test_written_shards_let_readers_skip_files(spark, tmp_path):
+    rng = random.Random(8)
+    rows = [(i, "x" * rng.randrange(1, 5000), f"l{i % 4}", f"s{i % 7}", 0, "") for i in range(2000)]
+    placed = sharding.curve_shards(spark.createDataFrame(rows, SCHEMA), 8)
+    sharding.write_shards(placed, f"{tmp_path}/shards")
+    stored = spark.read.parquet(f"{tmp_path}/shards")
+    assert {(r.doc_id, r.text, r.shard, r.slot) for r in stored.collect()} == {(r.doc_id, r.text, r.shard, r.slot) for r in placed.collect()}
+    spans = stored.groupBy("shard").agg(F.min("size").alias("low"), F.max("size").alias("high"), F.min("lang").alias("l0"), F.max("lang").alias("l1")).collect()
+    holding = lambda size, lang: sum(s.low <= size <= s.high and s.l0 <= lang <= s.l1 for s in spans)
+    assert max(holding(size, lang) for size in (100, 2500, 4900) for lang in ("l0", "l3")) <= 4
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.integers(-3, 4, (120, 6))
