@@ -60,7 +60,8 @@ class Kind(NamedTuple):
 
     ``hint`` is a cheap pattern that every text with a match contains. Patterns never give back
     what they have matched, so that long runs of digits or letters take linear time. The span is the
-    pattern's ``group``, which starts where the match does and may go on behind it.
+    pattern's ``group``, which starts where the match does and may go on behind it. ``context`` is looked
+    for in the text ahead of a span, and ``behind`` in the text after it.
     """
 
     name: str
@@ -69,8 +70,12 @@ class Kind(NamedTuple):
     score: float
     context: str | None = None
     group: int = 0
+    behind: str | None = None
 
 
+#: Words that tell a social security number from other numbers of its shape.
+SOCIAL_SECURITY = r"(?i)\b(?:ssn|social security)\b"
+
 KINDS = [
     Kind("email", "@", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", 1.0),
     Kind("ip", r"[0-9]\.[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", 1.0),
@@ -82,7 +87,8 @@ KINDS = [
         r"[0-9]-[0-9]{2}-[0-9]",
         r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
         0.3,
-        r"(?i)\b(?:ssn|social security)\b",
+        SOCIAL_SECURITY,
+        behind=SOCIAL_SECURITY,
     ),
     Kind(
         "secret",
@@ -168,7 +174,10 @@ def spans_of(text: Column, kind: Kind, order: int) -> Column:
         if kind.context:
             first = F.greatest(span["start"] - NEAR, F.lit(0))
             ahead = F.substring(text, first + 1, span["start"] - first)
-            score = score + F.when(ahead.rlike(kind.context), CONTEXT).otherwise(0.0)
+            near = ahead.rlike(kind.context)
+            if kind.behind:
+                near = near | F.substring(text, span["end"] + 1, F.lit(NEAR)).rlike(kind.behind)
+            score = score + F.when(near, CONTEXT).otherwise(0.0)
         return F.struct(
             F.lit(order).alias("order"),
             span["start"].alias("start"),

@@ -262,3 +262,11 @@ def test_no_toxic_example_means_no_toxic_text(spark, documents):
     labels = spark.createDataFrame([(1, 0), (None, 1), (2, None)], "doc_id long, toxic int")
     classifier = toxicity.learn(documents, labels)
     assert toxicity.with_toxicity(documents, classifier).where("toxicity >= 0.5").count() == 0
+
+
+def test_words_before_and_after_a_number_count(spark):
+    """The numbers are made up."""
+    texts = ["SSN 123-45-6789", "123-45-6789 (SSN)", "123-45-6789 is my social security number", "part 123-45-6789", "123-45-6789" + " x" * 30 + " ssn"]
+    rows = spark.createDataFrame([(i, t, None, None, 0, "") for i, t in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: [s.kind for s in r.found] for r in personal_data.with_personal_data(rows).collect()}
+    assert found == {0: ["ssn"], 1: ["ssn"], 2: ["ssn"], 3: [], 4: []}
