@@ -36,8 +36,10 @@ PART = 1 << 18
 #: Neighbouring fragments that one step puts together.
 TOGETHER = 16
 
-#: How the ids of linked tokens are stored.
-ID = np.dtype("<u4")
+#: How the ids of linked tokens are stored: in two bytes where the vocabularies allow it, else in four.
+SHORT, LONG = np.dtype("<u2"), np.dtype("<u4")
+#: Documents whose links are counted at once.
+COUNTED = 500
 
 #: A blank after another kind of character: no token of either tokenizer reaches over that place.
 CUT = re.compile(r"(?<=[^\s▁]) (?=.)", re.DOTALL)
@@ -144,6 +146,7 @@ def fragment_of(a: Side, ids_a: np.ndarray, b: Side, ids_b: np.ndarray, begin_a:
     ends_a = begin_a + np.cumsum(a.lengths[ids_a])
     ends_b = begin_b + np.cumsum(b.lengths[ids_b])
     _, at_a, at_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
+    id_type = SHORT if max(len(a.words), len(b.words)) <= 1 << 16 else LONG
     listed = lambda ids: ",".join(map(str, ids.tolist()))
     common = {"n_a": len(ids_a), "n_b": len(ids_b), "ends": len(at_a)}
     if not len(at_a):
@@ -156,7 +159,7 @@ def fragment_of(a: Side, ids_a: np.ndarray, b: Side, ids_b: np.ndarray, begin_a:
         **common, closed=closed,
         head_a=listed(ids_a[:first_a]), head_b=listed(ids_b[:first_b]),
         tail_a=listed(ids_a[last_a:]), tail_b=listed(ids_b[last_b:]),
-        linked_a=ids_a[at_a].astype(ID).tobytes(), linked_b=ids_b[at_b].astype(ID).tobytes(),
+        linked_a=ids_a[at_a].astype(id_type).tobytes(), linked_b=ids_b[at_b].astype(id_type).tobytes(),
     )
 
 
@@ -220,7 +223,7 @@ def align(documents: DataFrame, bytes_path: str | None = None, pieces_path: str
 
     Returns ``doc_id``, ``n_a``, ``n_b`` (tokens), ``n_groups``, ``groups`` (decimal ids, such as
     ``a1,a2|b1;a3|b2,b3``), ``linked_a`` and ``linked_b`` (the ids of the tokens that end each group, as
-    little-endian unsigned 32-bit numbers). Special tokens in a text are plain text. Null and empty
+    little-endian unsigned numbers of 16 bits, or 32 with vocabularies of more than 65,536). Special tokens in a text are plain text. Null and empty
     texts, and texts that a tokenizer doesn't give back byte by byte, have zeros and empty groups.
     Repeated rows are aligned each; an empty table gives an empty one. A text's groups must fit into one
     value of 2 GB, which texts of up to 200 MB do.
@@ -254,15 +257,24 @@ def align(documents: DataFrame, bytes_path: str | None = None, pieces_path: str
     return rows.where(~long).mapInPandas(whole, ALIGNED).unionByName(united(encoded).mapInPandas(finish, ALIGNED))
 
 
-def pair_codes(a: bytes, b: bytes) -> np.ndarray:
-    """One number for each linked pair."""
-    return np.frombuffer(a, ID).astype(np.int64) << 32 | np.frombuffer(b, ID)
+def pair_codes(a: bytes, b: bytes, links: int) -> np.ndarray:
+    """One number for each of the linked pairs."""
+    id_type = SHORT if len(a) == links * SHORT.itemsize else LONG
+    return np.frombuffer(a, id_type).astype(np.int64) << 32 | np.frombuffer(b, id_type)
+
+
+def forget_tokenizers() -> None:
+    """Free the encoders that an earlier step has left in this process."""
+    tokenizers.cache_clear()
+    byte_tokenizer.cache_clear()
 
 
 def counted_pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """How often each pair is linked in each frame."""
-    for frame in frames:
-        codes, n = np.unique(pair_codes(b"".join(frame["linked_a"]), b"".join(frame["linked_b"])), return_counts=True)
+    """How often each pair is linked in each part of the input."""
+    forget_tokenizers()
+    for frame in (all_rows.iloc[at : at + COUNTED] for all_rows in frames for at in range(0, len(all_rows), COUNTED)):
+        links = int(frame["n_groups"].sum())
+        codes, n = np.unique(pair_codes(b"".join(frame["linked_a"]), b"".join(frame["linked_b"]), links), return_counts=True)
         yield pd.DataFrame({"a": codes >> 32, "b": codes & 0xFFFFFFFF, "n": n})
 
 
@@ -273,7 +285,7 @@ def with_link_counts(aligned: DataFrame) -> DataFrame:
     often. ``count_sum`` adds up the counts of all links. The counts of the pairs go to all tasks: there
     are at most as many pairs as the vocabularies' entries have bytes. ``aligned`` is read twice.
     """
-    pairs = aligned.select("linked_a", "linked_b").mapInPandas(counted_pairs, "a long, b long, n long")
+    pairs = aligned.select("n_groups", "linked_a", "linked_b").mapInPandas(counted_pairs, "a long, b long, n long")
     totals = pairs.groupBy("a", "b").agg(F.sum("n").alias("n"))
     best = F.col("n") == F.max("n").over(Window.partitionBy("b"))
     table = totals.select(F.shiftleft("a", 32).bitwiseOR(F.col("b")).alias("code"), "n", best.alias("best")).toArrow()
@@ -282,11 +294,12 @@ def with_link_counts(aligned: DataFrame) -> DataFrame:
     known = aligned.sparkSession.sparkContext.broadcast(columns)
 
     def look_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forget_tokenizers()
         codes, n, best = known.value
         for frame in frames:
             rows = []
-            for a, b in zip(frame.pop("linked_a"), frame.pop("linked_b"), strict=True):
-                at = np.searchsorted(codes, pair_codes(a, b))
+            for a, b, links in zip(frame.pop("linked_a"), frame.pop("linked_b"), frame["n_groups"], strict=True):
+                at = np.searchsorted(codes, pair_codes(a, b, links))
                 rows.append((len(at), int(best[at].sum()), int(n[at].sum())))
             yield pd.concat([frame, pd.DataFrame(rows, columns=["n_links", "n_best", "count_sum"], dtype="int64")], axis=1)
 
