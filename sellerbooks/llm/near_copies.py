@@ -1,9 +1,8 @@
 """Join documents whose word n-grams are similar, and group near copies.
 
-An LSH forest finds the candidates. Every text gets MinHash values, a few for each of several trees; a
-tree is the sorted list of these signatures, and texts that share a prefix lie in one of its nodes.
-Prefixes start deep and are shortened until a pair at the least similarity shares a node somewhere with
-the target recall. Texts in a node whose signatures agree often enough are linked to clusters, and
+Locality-sensitive hashing finds the candidates. Every text gets MinHash values in several bands of a fixed
+length, chosen so that a pair at the least similarity shares a band somewhere with the target recall.
+Texts in a node whose signatures agree often enough are linked to clusters, and
 inside a cluster the exact similarity of all pairs is computed.
 
 Texts with the same n-grams are one text from the start. Large nodes and clusters are cut into blocks
