@@ -22,7 +22,18 @@ from sellerbooks.operators import inbound as inb
 from sellerbooks.operators import inventory as inv
 from sellerbooks.operators import orders as ordr
 from sellerbooks.operators import settlement as stl
-from sellerbooks.plans import audits, bookkeeping, expense_reports, export, models, planning, profit, sales, stock
+from sellerbooks.plans import (
+    audits,
+    bookkeeping,
+    expense_reports,
+    export,
+    models,
+    planning,
+    profit,
+    sales,
+    stock,
+    stocktaking,
+)
 from sellerbooks.plans.books import Books
 
 EVENT_TABLES = ("settlement_events", "adjustment_events", "fee_events", "ads_payments")
@@ -603,6 +614,19 @@ def inventory_age(spark: SparkSession, root: str) -> DataFrame:
     return planning.inventory_age(b.inventory, b["inbound_feed"], b.inbound_shipments, b.inbound_items, b["supply_reports"])
 
 
+def stock_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Changes between stock reports, explained by receipts, sales, returns and adjustments."""
+    b = Books(spark, root)
+    return stocktaking.stock_reconciliation(b["stock_reports"], b["inbound_feed"], b.inbound_shipments, b.ledger_lines,
+                                            b["event_groups"], b["stock_adjustments"])
+
+
+def tax_cost_of_goods(spark: SparkSession, root: str) -> DataFrame:
+    """Cost of goods sold per tax year and SKU, from stock reports and receipts."""
+    b = Books(spark, root)
+    return stocktaking.tax_cost_of_goods(b["stock_reports"], b["inbound_feed"], b.inbound_items, b.costs)
+
+
 def order_to_cash(spark: SparkSession, root: str) -> DataFrame:
     """Ordered items with what was settled, refunded and paid for them, and what is still owed."""
     b = Books(spark, root)

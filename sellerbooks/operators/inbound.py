@@ -68,6 +68,12 @@ def inbound_items(feed: DataFrame, statuses=ALL_STATUSES) -> DataFrame:
                     "v.quantity_shipped", "v.quantity_in_case", "v.quantity_received"))
 
 
+def first_receipts(feed: DataFrame) -> DataFrame:
+    """``received_at`` per shipment and SKU: the first pull that showed any of its units as received."""
+    return (item_observations(feed).filter("quantity_received > 0")
+            .groupBy("shipment_id", "sku").agg(F.min("pulled_at").alias("received_at")))
+
+
 def inbound_units(shipments: DataFrame, items: DataFrame) -> DataFrame:
     """Total units shipped and received over all shipments (one row)."""
     joined = items.join(shipments.select(F.col("ext_shipment_id").alias("inbound_shipment_id")),

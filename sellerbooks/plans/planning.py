@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from sellerbooks.functions.timecols import local_date, local_time, year_month
 from sellerbooks.operators import settlement as stl
+from sellerbooks.operators.inbound import first_receipts
 
 REIMBURSEMENTS = ["WAREHOUSE_LOST", "WAREHOUSE_DAMAGE"]
 TAKEN_BACK = "COMPENSATED_CLAWBACK"
@@ -107,12 +108,10 @@ def inventory_age(inventory: DataFrame, feed: DataFrame, shipments: DataFrame, i
     units as it received, until the stock is used up.  A receipt dates from the first pull that showed any
     of its units; stock beyond all receipts is ``undated_units``.
     """
-    seen = feed.select("shipment_id", "pulled_at", F.explode("items").alias("i")).filter("i.quantity_received > 0")
-    dated = seen.groupBy("shipment_id", F.col("i.seller_sku").alias("sku")).agg(F.min("pulled_at").alias("received_at"))
     today = supply.agg(F.max("pulled_at").alias("today"))
     days = F.floor((F.unix_micros("today") - F.unix_micros("received_at")) / F.lit(86_400_000_000))
     receipts = (items.filter("quantity_received > 0").withColumnRenamed("inbound_shipment_id", "shipment_id")
-                .join(dated, ["shipment_id", "sku"])
+                .join(first_receipts(feed), ["shipment_id", "sku"])
                 .join(shipments.select(F.col("ext_shipment_id").alias("shipment_id"), "source_name"), "shipment_id")
                 .crossJoin(F.broadcast(today)).withColumn("days", days))
     age = F.lit(None)
