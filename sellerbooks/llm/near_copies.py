@@ -1,12 +1,14 @@
 """Join documents whose word n-grams are similar, and group near copies.
 
-Locality-sensitive hashing finds the candidates. Every text gets MinHash values in several bands of a fixed
-length, chosen so that a pair at the least similarity shares a band somewhere with the target recall.
-Texts in a node whose signatures agree often enough are linked to clusters, and
-inside a cluster the exact similarity of all pairs is computed.
-
-Texts with the same n-grams are one text from the start. Large nodes and clusters are cut into blocks
-that are compared pair by pair, so that no task holds a whole one.
+A MinHash forest finds the candidates. Each of its trees is a sorted trie of the texts' signatures. Texts
+that share the longest prefix are compared first; then the prefix gets shorter, level by level, until a pair
+at the least similarity meets in some tree with the target recall. What longer prefixes have connected
+is not compared again, which keeps groups of many copies cheap. Texts whose whole signatures agree often
+enough are linked to clusters, and inside a cluster the exact similarity of all pairs is computed.
+
+Texts with the same n-grams are one text from the start, known by the digest of these. The trees are cut at
+their shortest prefix into nodes, which tasks share out. Large nodes and clusters are cut into blocks that are
+compared pair by pair, so that no task holds a whole one.
 """
 
 from __future__ import annotations
@@ -27,7 +29,8 @@ WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.999
 TREES = 16
-DEEPEST = 8
+#: Hashes in a tree's longest prefix.
+DEEPEST = 6
 #: Signatures agree in at least this share for a pair to be worth an exact comparison.
 LIKELY = 0.5
 #: Texts of one node, or of one cluster, that a task compares with as many others. Signatures are short.
@@ -37,8 +40,8 @@ CLUSTER_BLOCK = 96
 _WORD_BASE = 0x2545F4914F6CDD1D
 
 
-def prefix_depth(similarity: float = SIMILARITY, recall: float = RECALL, trees: int = TREES) -> int:
-    """Longest prefix by which a pair of that similarity still meets in some tree with the given chance."""
+def shortest_prefix(similarity: float = SIMILARITY, recall: float = RECALL, trees: int = TREES) -> int:
+    """Where prefixes need not get shorter: a pair of that similarity meets in some tree with the given chance."""
     depth = DEEPEST
     while depth > 1 and 1 - (1 - similarity**depth) ** trees < recall:
         depth -= 1
@@ -69,16 +72,22 @@ def word_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return mixed(total), first
 
 
-def signatures(frames: Iterator[pd.DataFrame], depth: int) -> Iterator[pd.DataFrame]:
-    """For each text a digest of its set of n-grams, the tree nodes it lies in, and its signature."""
-    factors = mixed(np.arange(1, TREES * depth + 1, dtype=np.uint64)) | np.uint64(1)
+def signatures(frames: Iterator[pd.DataFrame], shortest: int) -> Iterator[pd.DataFrame]:
+    """For each text a digest of its set of n-grams, its node in each tree, and its signature.
+
+    A node is a prefix of the ``shortest`` length; its number modulo ``TREES`` is that of its tree. The signature
+    has a byte for each hash, those of a tree together.
+    """
+    factors = mixed(np.arange(1, TREES * DEEPEST + 1, dtype=np.uint64)) | np.uint64(1)
+    trees = np.arange(TREES, dtype=np.uint64)
     for frame in slices(frames):
         grams, first = word_grams(frame["text"].tolist())
         text = np.repeat(np.arange(len(frame)), np.diff(np.append(first, len(grams))))
         least = np.stack([np.minimum.reduceat(grams * factor, first) for factor in factors], axis=1)
         nodes = np.zeros((len(frame), TREES), dtype=np.uint64)
-        for level in range(depth):
-            nodes = mixed(nodes + least[:, level::depth]) + np.arange(TREES, dtype=np.uint64)
+        for level in range(shortest):
+            nodes = mixed(nodes + least[:, level::DEEPEST]) + trees
+        nodes = nodes // np.uint64(TREES) * np.uint64(TREES) + trees
         order = np.lexsort((grams, text))
         grams, text = grams[order], text[order]
         once = np.append(True, (grams[1:] != grams[:-1]) | (text[1:] != text[:-1]))
@@ -87,6 +96,7 @@ def signatures(frames: Iterator[pd.DataFrame], depth: int) -> Iterator[pd.DataFr
         yield pd.DataFrame(
             {
                 "doc_id": frame["doc_id"],
+                "row_key": frame["row_key"],
                 "digest": mixed(digest).view(np.int64),
                 "nodes": list(nodes.view(np.int64)),
                 "signature": [row.tobytes() for row in (least >> np.uint64(56)).astype(np.uint8)],
@@ -139,28 +149,51 @@ def group_numbers(frame: pd.DataFrame, group: str) -> np.ndarray:
     return np.append(0, np.cumsum((keys[1:] != keys[:-1]).any(axis=1)))
 
 
-def likely_links(frame: pd.DataFrame) -> pd.DataFrame:
+def prefixes(number: np.ndarray, node: np.ndarray, signature: np.ndarray, shortest: int) -> tuple[np.ndarray, list]:
+    """Order in which the texts of each node form a sorted trie, and numbers of their prefixes from long to short."""
+    tree = (node.view(np.uint64) % np.uint64(TREES)).astype(np.int64)
+    deeper = signature[np.arange(len(node))[:, None], tree[:, None] * DEEPEST + np.arange(shortest, DEEPEST)]
+    keys = np.column_stack([number, deeper])
+    order = np.lexsort(keys.T[::-1])
+    new = keys[order][1:] != keys[order][:-1]
+    return order, [np.append(0, np.cumsum(new[:, :width].any(axis=1))) for width in range(keys.shape[1], 0, -1)]
+
+
+def connected(levels: list[np.ndarray], signature: np.ndarray, labels: np.ndarray, block: np.ndarray | None) -> np.ndarray:
+    """Labels after linking likely pairs under common prefixes, the longest first, with the labels so far.
+
+    Pairs that are connected already are passed over. With ``block``, only pairs of one block count.
+    """
+    everyone = np.arange(len(labels))
+    for prefix in levels:
+        for step in range(1, len(prefix)):
+            at = np.flatnonzero(prefix[step:] == prefix[:-step])
+            if not len(at):
+                break
+            at = at[labels[at] != labels[at + step]]
+            if block is not None:
+                at = at[block[at] == block[at + step]]
+            at = at[(signature[at] == signature[at + step]).mean(axis=1) >= LIKELY]
+            if len(at):
+                labels = smallest_linked(np.append(everyone, at), np.append(labels, at + step), len(labels))
+    return labels
+
+
+def likely_links(frame: pd.DataFrame, shortest: int) -> pd.DataFrame:
     """Links that connect the texts of a node which reach each other over similar signatures.
 
     A pair of blocks adds only what connects texts that their own blocks leave apart.
     """
-    number = group_numbers(frame, "node")
     signature = np.frombuffer(b"".join(frame["signature"]), dtype=np.uint8).reshape(len(frame), -1)
-    ones, others = [], []
-    for step in range(1, len(frame)):
-        at = np.flatnonzero(number[step:] == number[:-step])
-        if not len(at):
-            break
-        alike = (signature[at] == signature[at + step]).mean(axis=1) >= LIKELY
-        ones.append(at[alike])
-        others.append(at[alike] + step)
-    none = np.zeros(0, dtype=np.int64)
-    one, other = np.concatenate([none, *ones]), np.concatenate([none, *others])
-    block = frame["block"].to_numpy()
-    known = (frame["low"] != frame["high"]).to_numpy()[one] & (block[one] == block[other])
-    apart = smallest_linked(one[known], other[known], len(frame))
-    root = smallest_linked(one, other, len(frame))
-    new = np.flatnonzero((apart == np.arange(len(frame))) & (root != apart))
+    order, levels = prefixes(group_numbers(frame, "node"), frame["node"].to_numpy(), signature, shortest)
+    frame, signature = frame.iloc[order], signature[order]
+    alone = np.arange(len(frame))
+    two_blocks = (frame["low"] != frame["high"]).to_numpy()
+    # Texts of a pair of blocks have their own block; all others count as apart before the search.
+    own = np.where(two_blocks, frame["block"].to_numpy(), -1 - alone)
+    apart = connected(levels, signature, alone, own)
+    root = connected(levels, signature, apart, None)
+    new = np.flatnonzero((apart == alone) & (root != apart))
     ids = frame["text_id"].to_numpy()
     return pd.DataFrame({"a": ids[new], "b": ids[root[new]]}).drop_duplicates()
 
@@ -221,33 +254,34 @@ def near_copies(documents: DataFrame) -> DataFrame:
     ``links`` counts the other documents that share at least ``SIMILARITY`` of all runs of ``WORDS`` words
     with it; copies count each. A class is what such links connect, named by its smallest id. Texts of
     fewer words are compared whole, and texts without words match if they are equal, as empty ones are.
-    A null text or id is linked to nothing. Rows that repeat an id and text count as documents. An
-    empty table gives an empty one.
+    A null text or id is linked to nothing. Rows that repeat an id count as documents, each with its own
+    text. An empty table gives an empty one.
     """
-    depth = prefix_depth()
-    texts = documents.where("text is not null and doc_id is not null").select("doc_id", "text")
+    shortest = shortest_prefix()
+    texts = documents.where("text is not null and doc_id is not null").select(
+        "doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key")
+    )
     signed = written(
         texts.mapInPandas(
-            lambda frames: signatures(frames, depth),
-            "doc_id long, digest long, nodes array<long>, signature binary",
+            lambda frames: signatures(frames, shortest),
+            "doc_id long, row_key long, digest long, nodes array<long>, signature binary",
         )
     )
-    copies = written(signed.groupBy("digest").agg(F.min("doc_id").alias("text_id"), F.count("*").alias("copies")))
-    distinct = (
-        signed.join(copies.select(F.col("text_id").alias("doc_id"), "digest"), ["doc_id", "digest"])
-        .dropDuplicates(["doc_id"])
-        .withColumnRenamed("doc_id", "text_id")
+    copies = written(
+        signed.groupBy(F.col("digest").alias("text_id")).agg(
+            F.min("row_key").alias("row_key"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
+        )
     )
+    distinct = signed.join(copies.select("text_id", "row_key"), "row_key").dropDuplicates(["text_id"])
 
     nodes = in_blocks(signed_nodes(distinct), "node", NODE_BLOCK)
     with_signature = nodes.join(distinct.select("text_id", "signature"), "text_id")
-    likely = compared(with_signature, "node", likely_links, "a long, b long")
+    likely = compared(with_signature, "node", lambda frame: likely_links(frame, shortest), "a long, b long")
     clusters = component_labels(likely).select(F.col("node").alias("text_id"), F.col("label").alias("cluster"))
 
-    members = clusters.join(copies, "text_id").select("text_id", "cluster", "copies")
+    members = clusters.join(copies, "text_id").select("row_key", "text_id", "cluster", "copies")
     grams = (
-        texts.withColumnRenamed("doc_id", "text_id")
-        .join(members, "text_id")
+        texts.join(members, "row_key")
         .dropDuplicates(["text_id"])
         .select("text_id", "cluster", "copies", "text")
         .mapInPandas(gram_sets, "text_id long, cluster long, copies long, grams array<long>")
@@ -255,14 +289,17 @@ def near_copies(documents: DataFrame) -> DataFrame:
     exact = written(
         compared(in_blocks(grams, "cluster", CLUSTER_BLOCK), "cluster", exact_links, "text_id long, links long, root long")
     )
-    classes = component_labels(exact.select(F.col("text_id").alias("a"), F.col("root").alias("b")))
+    labels = component_labels(exact.select(F.col("text_id").alias("a"), F.col("root").alias("b"))).select(
+        F.col("node").alias("text_id"), "label"
+    )
+    names = labels.join(copies, "text_id").groupBy("label").agg(F.min("first_id").alias("class_id"))
     links = exact.groupBy("text_id").agg(F.sum("links").alias("links"))
     known = (
         copies.join(links, "text_id", "left")
-        .join(classes.select(F.col("node").alias("text_id"), F.col("label").alias("class_id")), "text_id", "left")
+        .join(labels.join(names, "label"), "text_id", "left")
         .select(
-            "digest",
-            F.coalesce("class_id", "text_id").alias("class_id"),
+            F.col("text_id").alias("digest"),
+            F.coalesce("class_id", "first_id").alias("class_id"),
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
         )
     )

@@ -137,6 +137,14 @@ def test_large_groups_in_blocks_keep_every_link(spark, monkeypatch):
     assert {(r.class_id, r.links) for r in found} == {(0, 29)}
 
 
+def test_texts_under_one_id_keep_their_own_classes(spark):
+    rng = random.Random(3)
+    one, other = words(rng, 60), words(rng, 60)
+    rows = [(i, text, None, None, 0, "") for i, text in [(1, one), (5, one), (5, other), (7, other), (7, other), (9, words(rng, 60))]]
+    found = near_copies.near_copies(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 1, 1), (5, 1, 1), (5, 5, 2), (7, 5, 2), (7, 5, 2), (9, 9, 0)]
+
+
 def test_personal_data_is_found_and_masked(spark):
     text = "é a@b.co, 4111 1111 1111 1111, 4111111111111112, 10.0.0.256, 10.0.0.1, +1 (988) 555-2485, GB82 WEST 1234 5698 7654 32"
     rows = [(1, text, None, None, 0, ""), (2, None, None, None, 0, ""), (3, "", None, None, 0, ""), (4, "1" * 100000, None, None, 0, "")]
