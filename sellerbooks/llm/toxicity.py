@@ -22,9 +22,7 @@ from sellerbooks.llm.language import held_out
 #: Toxic examples and unlabelled texts that the classifier is fitted on, at most about; chosen by hash.
 TOXIC_ROWS = 4000
 UNLABELLED_ROWS = 12000
-#: Words kept as features, at most.
-FEATURES = 512
-#: Standard errors by which a word must be commoner in toxic texts; a million words are compared.
+#: Standard errors by which a word must be commoner in toxic texts to be a feature; a million words are compared.
 LEAST_DIFFERENCE = 5.0
 #: Words are told apart by so many bits of their hash.
 BITS = 20
@@ -64,7 +62,7 @@ class Classifier(NamedTuple):
 
     def present(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Text and place of every kept feature that occurs in it, once each."""
-        slots = np.full(1 << BITS, -1, dtype=np.int16)
+        slots = np.full(1 << BITS, -1, dtype=np.int32)
         slots[self.features] = np.arange(len(self.features))
         features, text = word_features(texts)
         slot = slots[features]
@@ -77,26 +75,47 @@ class Classifier(NamedTuple):
         return 1 / (1 + np.exp(-odds.clip(-50, 50)))
 
 
-def fit(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600) -> tuple[np.ndarray, float]:
+class Held(NamedTuple):
+    """Which features each of ``texts`` texts has, as pairs of text and feature."""
+
+    text: np.ndarray
+    feature: np.ndarray
+    texts: int
+
+    @classmethod
+    def of(cls, lists: pd.Series) -> Held:
+        feature = np.concatenate([np.zeros(0, np.int64), *lists]).astype(np.int64)
+        return cls(np.repeat(np.arange(len(lists)), lists.str.len().to_numpy(dtype=np.int64)), feature, len(lists))
+
+    def odds(self, weights: np.ndarray) -> np.ndarray:
+        """Sum of the weights of each text's features."""
+        return np.bincount(self.text, weights=weights[self.feature], minlength=self.texts)
+
+    def slope(self, of_text: np.ndarray, features: int) -> np.ndarray:
+        """Slope by each weight, given the slope by each text's log odds."""
+        return np.bincount(self.feature, weights=of_text[self.text], minlength=features)
+
+
+def fit(toxic: Held, unlabelled: Held, features: int, prior: float, steps: int = 600) -> tuple[np.ndarray, float]:
     """Weights and base of a linear classifier under the non-negative estimate of its risk.
 
-    The rows of both arrays say which words a text has. ``prior`` is the toxic share of the unlabelled.
-    The loss is the chance that the classifier gives to the wrong side.
+    ``prior`` is the toxic share of the unlabelled. The loss is the chance that the classifier gives to the wrong side.
     """
-    weights, base = np.zeros(toxic.shape[1]), 0.0
+    weights, base = np.zeros(features), 0.0
     mean, spread = np.zeros(len(weights) + 1), np.zeros(len(weights) + 1)
-    chance = lambda rows: 1 / (1 + np.exp(-(rows @ weights + base).clip(-50, 50)))
+    chance = lambda held: 1 / (1 + np.exp(-(held.odds(weights) + base).clip(-50, 50)))
     for step in range(1, steps + 1):
         on_toxic, on_unlabelled = chance(toxic), chance(unlabelled)
         clean_risk = on_unlabelled.mean() - prior * on_toxic.mean()
         # Slopes of the risk on clean text, by the log odds of each text.
-        of_toxic = prior * on_toxic * (1 - on_toxic) / len(toxic)
-        of_unlabelled = on_unlabelled * (1 - on_unlabelled) / len(unlabelled)
+        of_toxic = prior * on_toxic * (1 - on_toxic) / toxic.texts
+        of_unlabelled = on_unlabelled * (1 - on_unlabelled) / unlabelled.texts
         if clean_risk >= 0:
             of_toxic, of_unlabelled = -2 * of_toxic, of_unlabelled
         else:
             of_toxic, of_unlabelled = of_toxic, -of_unlabelled
-        slope = np.append(of_unlabelled @ unlabelled + of_toxic @ toxic + DECAY * weights, of_unlabelled.sum() + of_toxic.sum())
+        by_weight = unlabelled.slope(of_unlabelled, features) + toxic.slope(of_toxic, features) + DECAY * weights
+        slope = np.append(by_weight, of_unlabelled.sum() + of_toxic.sum())
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         move = 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
         weights, base = weights - move[:-1], base - move[-1]
@@ -130,8 +149,8 @@ def learn(documents: DataFrame, labels: DataFrame) -> Classifier:
     in_toxic, in_rest = F.col("t") / max(total.t, 1), F.col("u") / max(total.u, 1)
     pooled = (F.col("t") + F.col("u") + 1) / (total.t + total.u + 2)
     apart = (in_toxic - in_rest) / F.sqrt(pooled * (1 - pooled) * (1 / max(total.t, 1) + 1 / max(total.u, 1)))
-    best = counts.where(apart >= LEAST_DIFFERENCE).orderBy(F.desc(apart), "feature").limit(FEATURES)
-    features = np.sort(np.array([row.feature for row in best.collect()], dtype=np.int64))
+    telling = counts.where(apart >= LEAST_DIFFERENCE).select("feature")
+    features = np.sort(np.array([row.feature for row in telling.collect()], dtype=np.int64))
     picker = Classifier(features, np.zeros(len(features)), 0.0)
 
     def described(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -141,13 +160,10 @@ def learn(documents: DataFrame, labels: DataFrame) -> Classifier:
             yield frame[["toxic", "unlabelled"]].assign(held=held)
 
     rows = sample.mapInPandas(described, "toxic boolean, unlabelled boolean, held array<long>").toPandas()
-    matrix = np.zeros((len(rows), len(features)), dtype=np.float32)
-    for row, held in zip(matrix, rows["held"], strict=True):
-        row[np.asarray(held, dtype=np.int64)] = 1
-    toxic, unlabelled = (matrix[rows[side].to_numpy(dtype=bool)] for side in ("toxic", "unlabelled"))
-    if not len(toxic) or not len(unlabelled):
+    toxic, unlabelled = (Held.of(rows["held"][rows[side]]) for side in ("toxic", "unlabelled"))
+    if not toxic.texts or not unlabelled.texts:
         return Classifier(np.zeros(0, np.int64), np.zeros(0), -50.0)
-    return Classifier(features, *fit(toxic, unlabelled, prior))
+    return Classifier(features, *fit(toxic, unlabelled, len(features), prior))
 
 
 def with_toxicity(documents: DataFrame, classifier: Classifier) -> DataFrame:
