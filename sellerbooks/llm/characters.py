@@ -15,10 +15,10 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
-def slices(frames: Iterator[pd.DataFrame], column: str = "text") -> Iterator[pd.DataFrame]:
-    """The same rows in frames of at most ``SLICE`` characters, or of one row. Null texts weigh nothing."""
+def slices(frames: Iterator[pd.DataFrame], column: str = "text", size: int = SLICE) -> Iterator[pd.DataFrame]:
+    """The same rows in frames of at most ``size`` characters, or of one row. Null texts weigh nothing."""
     for frame in frames:
-        part = frame[column].str.len().fillna(0).cumsum().to_numpy(dtype="int64") // SLICE
+        part = frame[column].str.len().fillna(0).cumsum().to_numpy(dtype="int64") // size
         for rows in np.split(np.arange(len(frame)), np.flatnonzero(np.diff(part)) + 1):
             if len(rows):
                 yield frame.iloc[rows].reset_index(drop=True)

@@ -21,6 +21,8 @@ GRAM = 16
 WINDOW = 64
 #: A text has at least so many hashes for each one in its window, unless the window is a single hash.
 LEAST_WINDOWS = 8
+#: Characters winnowed at once; each takes about 200 bytes while it lasts.
+SLICE = 1 << 17
 
 FINGERPRINT = StructType().add("hashes", ArrayType(LongType())).add("places", ArrayType(IntegerType()))
 
@@ -67,7 +69,7 @@ def fingerprint(texts: pd.Series) -> pd.DataFrame:
     Equal texts have equal fingerprints. Null and empty texts have an empty one.
     """
     found = []
-    for part in slices([texts.to_frame("text")]):
+    for part in slices([texts.to_frame("text")], size=SLICE):
         hashes, places, text = winnow(part["text"].fillna("").tolist())
         cuts = np.searchsorted(text, np.arange(1, len(part)))
         found.append(pd.DataFrame({"hashes": np.split(hashes, cuts), "places": np.split(places.astype(np.int32), cuts)}))
