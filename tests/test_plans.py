@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from sellerbooks import jobs
 
 
@@ -25,6 +27,16 @@ def test_ledger_copies_and_compaction_share_one_shuffle(spark, sf001):
     assert len(on_orders) == 1 and "REPARTITION_BY_COL" in on_orders[0]
 
 
+@pytest.mark.parametrize("job", [
+    jobs.fee_anomalies,
+])
+def test_lines_are_compacted_in_sorted_order(spark, sf001, job):
+    """Hash tables would hold all lines of a task, once for each aggregate; a sort can spill them."""
+    aggregates = [line for line in plan_of(job(spark, sf001)).splitlines() if "Aggregate(" in line and "keys=[group_id" in line.replace("key=", "keys=")]
+    on_orders = [line for line in aggregates if "source_order_id" in line.split("functions=")[0]]
+    assert on_orders and all("SortAggregate" in line for line in on_orders)
+
+
 def test_settlement_scan_prunes_columns(spark, sf001):
     plan = plan_of(jobs.top_sales_days(spark, sf001))
     scan = [line for line in plan.splitlines() if "settlement_events" in line and "ReadSchema" in line]
