@@ -12,10 +12,14 @@ from sellerbooks.llm.scratch import written
 def component_labels(edges: DataFrame) -> DataFrame:
     """``node`` and ``label``, the smallest node of its component, for the nodes of ``edges`` (``a``, ``b``).
 
-    In every round a node takes the smallest label among its neighbours, and then the label of that
+    First a node hands all but its smallest neighbour on to that one, which leaves about one edge to a node
+    where a group is linked many times over. In every round a node takes the smallest label among its neighbours, and then the label of that
     label, which halves long chains. Each round is written out, so plans stay short.
     """
-    both = edges.select("a", "b").where("a <> b")
+    down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
+    handed = down.join(down.groupBy("a").agg(F.min("b").alias("least")), "a")
+    ends = F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b"))
+    both = handed.select(ends.alias("a"), F.col("least").alias("b")).distinct()
     links = written(both.union(both.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     labels = links.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label"))
     labels = written(labels)

@@ -193,9 +193,15 @@ def likely_links(frame: pd.DataFrame, shortest: int) -> pd.DataFrame:
     own = np.where(two_blocks, frame["block"].to_numpy(), -1 - alone)
     apart = connected(levels, signature, alone, own)
     root = connected(levels, signature, apart, None)
-    new = np.flatnonzero((apart == alone) & (root != apart))
+    # Trees order their texts differently. Named by its smallest text, a group has the same links in all of them.
     ids = frame["text_id"].to_numpy()
-    return pd.DataFrame({"a": ids[new], "b": ids[root[new]]}).drop_duplicates()
+    order = np.lexsort((ids, root))
+    hub = np.zeros(len(ids), dtype=np.int64)
+    hub[root[order][::-1]] = ids[order][::-1]
+    firsts = apart == alone
+    joined = np.bincount(root[firsts], minlength=len(ids)) > 1
+    new = np.flatnonzero(firsts & joined[root] & (ids != hub[root]))
+    return pd.DataFrame({"a": ids[new], "b": hub[root[new]]}).drop_duplicates()
 
 
 def common_grams(sets: list[np.ndarray]) -> np.ndarray:

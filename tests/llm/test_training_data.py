@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sellerbooks.llm import (
+    components,
     exact_search,
     fingerprints,
     language,
@@ -118,6 +119,15 @@ def grams(text: str) -> frozenset:
     return frozenset(tuple(found[i : i + 5]) for i in range(max(len(found) - 4, 1))) if found else frozenset([text])
 
 
+def test_many_links_to_a_group_shrink_to_about_one_a_node(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(components, "written", lambda table: tables.append(table.localCheckpoint()) or tables[-1])
+    edges = [(node, hub) for node in range(10, 110) for hub in range(5)] + [(201, 200), (202, 201)]
+    found = components.component_labels(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert {r.node: r.label for r in found} == dict.fromkeys([*range(5), *range(10, 110)], 0) | dict.fromkeys([200, 201, 202], 200)
+    assert tables[0].count() == 2 * (104 + 2)
+
+
 def test_near_copies_equal_brute_force(documents, texts, nothing):
     found = {r.doc_id: r for r in near_copies.near_copies(documents).collect()}
     sets = {i: grams(t) for i, t in enumerate(texts) if t is not None}
