@@ -32,6 +32,11 @@ def test_forecast_level_equals_the_smoothing_recursion(spark):
     assert [r.week_start.isoformat() for r in out] == ["2018-02-26", "2018-03-05", "2018-03-12"]
 
 
+def reads_kept_rows(result) -> bool:
+    """Whether scoring reads what training has derived already."""
+    return "InMemoryTableScan" in result._jdf.queryExecution().executedPlan().toString()
+
+
 def test_refund_scores_rank_a_refund_prone_sku_higher(spark):
     rows, t0 = [], datetime(2018, 1, 1)
     for i in range(240):
@@ -45,7 +50,9 @@ def test_refund_scores_rank_a_refund_prone_sku_higher(spark):
     lines = order_lines(spark, rows)
     states = spark.createDataFrame([], "order_id string, fulfillment_channel string, order_status string")
     as_of = t0 + timedelta(hours=12 * 240)
-    scores = models.refund_risk_scores(lines, states, as_of, label_delay_days=40, score_days=30).collect()
+    risks = models.refund_risk_scores(lines, states, as_of, label_delay_days=40, score_days=30)
+    assert reads_kept_rows(risks)
+    scores = risks.collect()
     by_sku = {}
     for r in scores:
         assert 0.0 < r.refund_probability < 1.0
@@ -66,7 +73,8 @@ def test_segments_separate_seasonal_from_steady_skus(spark):
             rows.append(dict(source_order_id=f"o{i}", sku=sku, type="Order",
                              order_datetime=datetime(2018, m, 10), quantity=2))
             i += 1
-    seg = {r.sku: r.segment for r in models.sku_sales_segments(order_lines(spark, rows), k=2).collect()}
+    segments = models.sku_sales_segments(order_lines(spark, rows), k=2)
+    seg = {r.sku: r.segment for r in segments.collect()}
     assert seg["W1"] == seg["W2"] == seg["W3"] != seg["S1"] == seg["S2"] == seg["S3"]
 
 
