@@ -74,6 +74,7 @@ def test_segments_separate_seasonal_from_steady_skus(spark):
                              order_datetime=datetime(2018, m, 10), quantity=2))
             i += 1
     segments = models.sku_sales_segments(order_lines(spark, rows), k=2)
+    assert reads_kept_rows(segments)
     seg = {r.sku: r.segment for r in segments.collect()}
     assert seg["W1"] == seg["W2"] == seg["W3"] != seg["S1"] == seg["S2"] == seg["S3"]
 
