@@ -29,6 +29,7 @@ def test_ledger_copies_and_compaction_share_one_shuffle(spark, sf001):
 
 @pytest.mark.parametrize("job", [
     jobs.fee_anomalies,
+    jobs.top_sales_days,
 ])
 def test_lines_are_compacted_in_sorted_order(spark, sf001, job):
     """Hash tables would hold all lines of a task, once for each aggregate; a sort can spill them."""
