@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sellerbooks import jobs
+from sellerbooks.operators import settlement
 
 
 def plan_of(df) -> str:
@@ -38,6 +39,23 @@ def test_lines_are_compacted_in_sorted_order(spark, sf001, job):
     assert on_orders and all("SortAggregate" in line for line in on_orders)
 
 
+@pytest.mark.parametrize("job", [
+    jobs.top_sales_days,
+])
+def test_partitions_of_ledger_lines_grow_with_the_landed_events(spark, sf001, job, monkeypatch):
+    """With the session's number of partitions alone, each task would sort more lines as the input grows."""
+    monkeypatch.setattr(settlement, "EVENTS_PER_TASK", 100)
+    parts = -(-spark.read.parquet(f"{sf001}/settlement_events.parquet").count() // 100)
+    on_orders = [line for line in plan_of(job(spark, sf001)).splitlines() if "REPARTITION_BY" in line and "order_id" in line]
+    assert on_orders and all(f", {parts})" in line for line in on_orders)
+
+
+def test_ledger_is_not_shuffled_by_group(spark, sf001):
+    """A few groups hold all lines, so a shuffle by group would leave most tasks without any."""
+    plan = plan_of(jobs.settlement_ledger(spark, sf001))
+    assert "SortMergeJoin" not in plan
+
+
 def test_settlement_scan_prunes_columns(spark, sf001):
     plan = plan_of(jobs.top_sales_days(spark, sf001))
     scan = [line for line in plan.splitlines() if "settlement_events" in line and "ReadSchema" in line]
