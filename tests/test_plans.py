@@ -42,6 +42,7 @@ def test_lines_are_compacted_in_sorted_order(spark, sf001, job):
 @pytest.mark.parametrize("job", [
     jobs.top_sales_days,
     jobs.refund_rate_by_sku,
+    jobs.cost_gap_lines,
 ])
 def test_partitions_of_ledger_lines_grow_with_the_landed_events(spark, sf001, job, monkeypatch):
     """With the session's number of partitions alone, each task would sort more lines as the input grows."""
