@@ -46,6 +46,7 @@ def test_lines_are_compacted_in_sorted_order(spark, sf001, job):
     jobs.advertising_cost_ratio,
     jobs.sku_performance,
     jobs.rolling_sales,
+    jobs.settlement_ledger,
 ])
 def test_partitions_of_ledger_lines_grow_with_the_landed_events(spark, sf001, job, monkeypatch):
     """With the session's number of partitions alone, each task would sort more lines as the input grows."""
