@@ -50,6 +50,7 @@ def test_lines_are_compacted_in_sorted_order(spark, sf001, job):
     jobs.sku_orders_view,
     jobs.fee_rate_by_sku_month,
     jobs.effective_cost_join,
+    jobs.replenishment,
 ])
 def test_partitions_of_ledger_lines_grow_with_the_landed_events(spark, sf001, job, monkeypatch):
     """With the session's number of partitions alone, each task would sort more lines as the input grows."""
