@@ -14,6 +14,8 @@ from sellerbooks.operators.inbound import first_receipts, item_observations
 ACCOUNT_SKU = ["source_name", "sku"]
 MOVEMENTS = ["received_units", "sold_units", "returned_units", "adjusted_units"]
 VALUE = T.DecimalType(38, 2)
+#: Landed shipment rows whose items one task sorts; a shipment lists some tens of items.
+SHIPMENTS_PER_TASK = 10_000
 
 
 def or_zero(units: str | Column) -> Column:
@@ -31,21 +33,24 @@ def received_by_day(feed: DataFrame, shipments: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("shipment_id", "sku").orderBy("pulled_at", "pull_id", "item_pos")
     change = or_zero("quantity_received") - F.lag(or_zero("quantity_received"), 1, 0).over(in_order)
     accounts = shipments.select(F.col("ext_shipment_id").alias("shipment_id"), "source_name")
-    return (item_observations(feed).withColumn("received_units", change).filter("received_units <> 0")
+    items = stl.spread_lines(item_observations(feed), feed, "shipment_id", per_task=SHIPMENTS_PER_TASK)
+    return (items.withColumn("received_units", change).filter("received_units <> 0")
             .join(accounts, "shipment_id")
             .select(*ACCOUNT_SKU, local_date("pulled_at").alias("day"), "received_units"))
 
 
-def shipped_by_day(lines: DataFrame, groups: DataFrame) -> DataFrame:
+def shipped_by_day(lines: DataFrame, groups: DataFrame, events: DataFrame) -> DataFrame:
     """Units that fulfilment centres sent out and took back, per account, SKU and day.
 
     An order line with fulfilment fees left a fulfilment centre.  Refunded units return there if their
-    order and SKU have such a line, whenever it was posted.
+    order and SKU have such a line, whenever it was posted.  ``events`` are the landed events of the lines.
     """
     accounts = stl.current_pulls(groups).select("group_id", "source_name")
     fulfilled = (F.col("event_type") == "Order") & (F.col("fba_fees") != 0)
     refunded = F.col("list_kind") == stl.REFUND_LIST
-    per_order = (lines.filter(fulfilled | refunded).join(accounts, "group_id")
+    # Grouping and window both fit this partitioning, so a task holds a bounded number of orders.
+    shipped = stl.spread_lines(lines.filter(fulfilled | refunded).join(accounts, "group_id"), events, "source_order_id")
+    per_order = (shipped
                  .groupBy("source_order_id", *ACCOUNT_SKU, local_date("posted_date").alias("day"))
                  .agg(F.sum(F.when(fulfilled, F.col("quantity"))).alias("sold_units"),
                       F.sum(F.when(refunded, F.col("quantity"))).alias("refunded_units"),
@@ -56,18 +61,19 @@ def shipped_by_day(lines: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def stock_reconciliation(stock_reports: DataFrame, feed: DataFrame, shipments: DataFrame, lines: DataFrame,
-                         groups: DataFrame, stock_adjustments: DataFrame) -> DataFrame:
+                         groups: DataFrame, stock_adjustments: DataFrame, events: DataFrame | None = None) -> DataFrame:
     """Each change between two stock counts of an account's SKU, with the movements that explain it.
 
     ``unexplained_units`` is what remains: below 0, units have vanished.  Movements are summed per day
     before they meet the counts, so that the best-selling SKU has one row a day, however much it sells.
+    ``events`` are the landed events of ``lines``, which are counted themselves without them.
     """
     adjusted = (stock_adjustments.dropDuplicates(["adjustment_id"])
                 .select("source_name", F.col("seller_sku").alias("sku"), local_date("adjusted_at").alias("day"),
                         F.col("quantity").alias("adjusted_units")))
     counts = counted_stock(stock_reports).withColumnRenamed("report_date", "day")
     rows = counts
-    for moved in (received_by_day(feed, shipments), shipped_by_day(lines, groups), adjusted):
+    for moved in (received_by_day(feed, shipments), shipped_by_day(lines, groups, lines if events is None else events), adjusted):
         rows = rows.unionByName(moved.filter("day IS NOT NULL"), allowMissingColumns=True)
     days = rows.groupBy(*ACCOUNT_SKU, "day").agg(
         F.sum("units").alias("units"), *[or_zero(F.sum(m)).alias(m) for m in MOVEMENTS])

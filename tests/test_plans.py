@@ -6,6 +6,7 @@ import pytest
 
 from sellerbooks import jobs
 from sellerbooks.operators import settlement
+from sellerbooks.plans import stocktaking
 
 
 def plan_of(df) -> str:
@@ -60,6 +61,17 @@ def test_partitions_of_ledger_lines_grow_with_the_landed_events(spark, sf001, jo
     assert on_orders and all(f", {parts})" in line for line in on_orders)
 
 
+def test_partitions_of_stock_movements_grow_with_the_landed_rows(spark, sf001, monkeypatch):
+    """Sales are matched with refunds by order, receipts by shipment; both would sort more rows per task as the input grows."""
+    monkeypatch.setattr(settlement, "EVENTS_PER_TASK", 100)
+    monkeypatch.setattr(stocktaking, "SHIPMENTS_PER_TASK", 10)
+    count = lambda table: spark.read.parquet(f"{sf001}/{table}.parquet").count()
+    exchanges = [line for line in plan_of(jobs.stock_reconciliation(spark, sf001)).splitlines() if "Exchange hashpartitioning" in line]
+    on_orders = [line for line in exchanges if "order_id" in line]
+    assert on_orders and all(f", {-(-count('settlement_events') // 100)})" in line for line in on_orders)
+    assert any("(shipment_id" in line and f", {-(-count('inbound_feed') // 10)})" in line for line in exchanges)
+
+
 def test_ledger_is_not_shuffled_by_group(spark, sf001):
     """A few groups hold all lines, so a shuffle by group would leave most tasks without any."""
     plan = plan_of(jobs.settlement_ledger(spark, sf001))
