@@ -6,7 +6,7 @@ import pytest
 
 from sellerbooks import jobs
 from sellerbooks.operators import settlement
-from sellerbooks.plans import stocktaking
+from sellerbooks.plans import books, stocktaking
 
 
 def plan_of(df) -> str:
@@ -72,6 +72,19 @@ def test_partitions_of_stock_movements_grow_with_the_landed_rows(spark, sf001, m
     assert any("(shipment_id" in line and f", {-(-count('inbound_feed') // 10)})" in line for line in exchanges)
 
 
+@pytest.mark.parametrize("job", [
+    jobs.effective_cost_join,
+    jobs.cost_gap_lines,
+    jobs.sku_performance,
+    jobs.replenishment,
+])
+def test_many_costs_are_joined_without_sorting_the_lines(spark, sf001, job, monkeypatch):
+    """Sorted by SKU, all ledger lines would lie in the session's number of partitions."""
+    monkeypatch.setattr(books, "BROADCAST_COSTS", 0)
+    joins = [line for line in plan_of(job(spark, sf001)).splitlines() if "Join" in line and "_c_sku" in line]
+    assert joins and all("ShuffledHashJoin" in line for line in joins)
+
+
 def test_ledger_is_not_shuffled_by_group(spark, sf001):
     """A few groups hold all lines, so a shuffle by group would leave most tasks without any."""
     plan = plan_of(jobs.settlement_ledger(spark, sf001))
