@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from sellerbooks import jobs
+from sellerbooks.functions.money import BUCKETS
 from sellerbooks.operators import settlement
 from sellerbooks.plans import books, stocktaking
+from sellerbooks.sources.landed import SETTLEMENT_EVENTS
 
 
 def plan_of(df) -> str:
@@ -85,6 +88,13 @@ def test_many_costs_are_joined_without_sorting_the_lines(spark, sf001, job, monk
     assert joins and all("ShuffledHashJoin" in line for line in joins)
 
 
+def test_lines_carry_amounts_that_fit_a_long(spark):
+    """Wider decimals take twice the room in the shuffle and the sort, and much longer to add."""
+    events = spark.createDataFrame([], SETTLEMENT_EVENTS).withColumn("currency_code", F.lit("USD"))
+    lines = settlement.event_lines(events)
+    assert all(lines.schema[bucket].dataType.precision <= 18 for bucket in BUCKETS)
+
+
 def test_ledger_is_not_shuffled_by_group(spark, sf001):
     """A few groups hold all lines, so a shuffle by group would leave most tasks without any."""
     plan = plan_of(jobs.settlement_ledger(spark, sf001))
